@@ -19,7 +19,7 @@ def parse_iso_date(text: Column | str) -> Column:
     the strict formatter reject those, and '2021-02-30' as well.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_SHAPE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def text_cast_failed(text: Column | str, parsed: Column | str) -> Column:
