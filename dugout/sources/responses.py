@@ -33,10 +33,25 @@ def request_key() -> Column:
     return F.struct(*[F.col(c) for c in REQUEST_KEY])
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread responses over every core before parsing when they arrive in fewer partitions.
+
+    A landed response file can be a single split; parsing its bodies in one
+    task would leave the cluster idle.  A large table already arrives in many
+    splits and is left as it is, with no extra shuffle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if not responses.isStreaming and responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores)
+    return responses
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and ``records`` (array<variant>)."""
+    responses = spread(responses)
+    # Only a JSON object casts to a map; the closing-brace check rejects trailing text.
     parsed = F.try_parse_json(F.col("body"))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(F.col("body")).endswith("}")
+    is_object = F.rtrim(F.col("body")).endswith("}")
     df = responses.withColumn("_members", F.when(is_object, parsed.try_cast("map<string,variant>")))
     # The endpoint differs per row, so the key lookups take it as a column.
     has_key = F.expr("map_contains_key(_members, endpoint)")
@@ -48,7 +63,10 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(~has_key, "missing_key")
         .when(records.isNull(), "null_records")
     )
-    return df.withColumns({"reason": reason, "records": F.when(reason.isNull(), records)}).drop("_members")
+    # The verdict leaves through a one-row generator: filters on it then stay
+    # above the parse instead of being pushed down and re-parsing each body.
+    verdict = F.struct(reason.alias("reason"), F.when(reason.isNull(), records).alias("records"))
+    return df.select(*responses.columns, F.inline(F.array(verdict)))
 
 
 def accepted(responses: DataFrame) -> DataFrame:
