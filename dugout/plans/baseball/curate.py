@@ -127,11 +127,20 @@ def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
     for df in persisted:
         df.unpersist()
     spark = next(iter(raw.values())).sparkSession
-    rows = [
-        (name, read_landed(spark, f"{target}/{name}").count(), read_landed(spark, f"{target}/{name}_rejected").count())
+    parts = [
+        read_landed(spark, f"{target}/{name}{suffix}").select(
+            F.lit(name).alias("table_name"), F.lit(suffix == "").alias("kept")
+        )
         for name in CURATED_ORDER
+        for suffix in ("", "_rejected")
     ]
-    return spark.createDataFrame(rows, "table_name string, kept_rows bigint, rejected_rows bigint")
+    landed = parts[0]
+    for more in parts[1:]:
+        landed = landed.unionByName(more)
+    summary = landed.groupBy("table_name").agg(
+        F.count_if("kept").alias("kept_rows"), F.count_if(~F.col("kept")).alias("rejected_rows")
+    )
+    return spark.createDataFrame(summary.collect(), summary.schema)
 
 
 def curate_all_tables(spark: SparkSession, folder: str) -> DataFrame:

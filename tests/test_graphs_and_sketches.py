@@ -109,3 +109,71 @@ def test_location_model_accuracy(spark, sf001):
     model = models.fit_location_model(raw)
     assert model.accuracy >= 0.8
     assert models.impute_locations(raw, model).count() == raw.where("locationName IS NULL").count()
+
+
+def _raw_rows(spark, folder, cols):
+    return [tuple(r) for r in read_table(spark, folder, "raw_teams", cols).collect()]
+
+
+def test_parent_org_roots_by_hand(spark, sf001):
+    rows = _raw_rows(spark, sf001, ["id", "season", "parentOrgId"])
+    latest = {}
+    for team, season, _ in rows:
+        latest[team] = max(latest.get(team, season), season)
+    parent = {}
+    for team, season, p in rows:
+        if season == latest[team] and p is not None:
+            parent[team] = min(parent.get(team, p), p)
+    chains = _roots_by_hand({t: parent.get(t) for t in latest} | {p: None for p in parent.values() if p not in latest})
+    got = {r["team_id"]: (r["root_id"], r["depth"], r["in_cycle"]) for r in teams.parent_org_roots(spark, sf001).collect()}
+    assert got == {t: chains[t] for t in latest}
+
+
+def test_venue_groups_by_hand(spark, sf001):
+    rows = _raw_rows(spark, sf001, ["id", "venue_id"])
+    by_venue = collections.defaultdict(set)
+    for team, venue in rows:
+        if venue is not None:
+            by_venue[venue].add(team)
+    edges = [(min(ts), t) for ts in by_venue.values() for t in ts if t != min(ts)]
+    label = _components_by_hand(edges)
+    groups = {t: label.get(t, t) for t, _ in rows}
+    sizes = collections.Counter(groups.values())
+    got = {r["team_id"]: (r["group_id"], r["group_size"]) for r in teams.venue_sharing_groups(spark, sf001).collect()}
+    assert got == {t: (g, sizes[g]) for t, g in groups.items()}
+
+
+def test_name_normalization_by_hand(spark, sf001):
+    import unicodedata
+
+    def fold(s):
+        return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+
+    groups = collections.defaultdict(set)
+    for team, name, loc in _raw_rows(spark, sf001, ["id", "name", "locationName"]):
+        for column, text in (("name", name), ("locationName", loc)):
+            if text is not None:
+                groups[(team, column, fold(text))].add(text)
+    expected = {k: tuple(sorted(v)) for k, v in groups.items() if len(v) > 1}
+    got = {(r["team_id"], r["column_name"], r["normalized"]): tuple(r["variants"]) for r in teams.name_normalization_conflicts(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_near_duplicates_full_recall(spark, sf001):
+    names = sorted({r[0] for r in teams.teams(spark, sf001, ["name"]).select(teams.squash_lower("name")).collect() if r[0]})
+    grams = {n: _grams(n) for n in names}
+    by_gram = collections.defaultdict(set)
+    for n, gs in grams.items():
+        for g in gs:
+            by_gram[g].add(n)
+    exact = set()
+    for a in names:
+        ga = grams[a]
+        if not ga:
+            continue
+        for b in set().union(*(by_gram[g] for g in ga)):
+            if a < b and len(ga & grams[b]) / len(ga | grams[b]) >= 0.8:
+                exact.add((a, b))
+    found = {(r["name_a"], r["name_b"]) for r in teams.team_name_near_duplicates(spark, sf001).collect()}
+    assert found <= exact
+    assert len(found) >= 0.95 * len(exact)
