@@ -10,9 +10,9 @@ row rule.  A column parsed from text carries a companion boolean column
 ``_cast_<column>`` marking non-null text that did not parse, so a later repair
 that fills the null cannot hide the failure.
 
-* :func:`failure_counts` counts failing rows per rule.  Key and uniqueness
-  checks are grouped counts (partially aggregated, no join), so strict
-  validation is a handful of aggregates combined in one job.
+* :func:`failure_counts` counts failing rows per rule in one pass over the
+  table and one partially aggregated shuffle: key and uniqueness checks are
+  grouped counts (no join), row rules are counted alongside them.
 * :func:`validate` raises :class:`ContractViolation` listing every failed
   rule and its count, or returns the conformed table.
 * :func:`flag` adds ``failed_rules`` to every row (key and uniqueness
@@ -125,16 +125,39 @@ def repeat_stats(df: DataFrame, cols: Sequence[str], ignore_nulls: bool = False)
 
 
 def failure_counts(df: DataFrame, contract: Contract) -> DataFrame:
-    """Per rule, the number of failing rows (zeros included): ``table_name, rule, failing_rows``."""
-    checks = row_checks(df, contract)
-    row_level = df.agg(*[F.count_if(fail).alias(f"c{i}") for i, (_, fail) in enumerate(checks)])
-    pairs = [F.struct(F.lit(name).alias("rule"), F.col(f"c{i}").cast("bigint").alias("failing_rows")) for i, (name, _) in enumerate(checks)]
-    parts = [row_level.select(F.inline(F.array(*pairs)))] if checks else []
-    for name, cols, ignore_nulls in group_checks(contract):
-        stats = repeat_stats(df, cols, ignore_nulls)
-        parts.append(stats.select(F.lit(name).alias("rule"), F.col("failing_rows")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(F.lit(contract.table).alias("table_name"), "rule", "failing_rows")
+    """Per rule, the number of failing rows (zeros included): ``table_name, rule, failing_rows``.
+
+    One pass over the table: each row emits one (rule, key) cell per key or
+    uniqueness check (the key as text, nulls kept) and one cell per row rule
+    it fails.  A single grouped count, combined map-side, then gives every
+    rule: a key check counts the rows of keys seen more than once, a row rule
+    counts its cells.
+    """
+    row = row_checks(df, contract)
+    groups = group_checks(contract)
+    cells = [
+        F.when(fail, F.struct(F.lit(name).alias("rule"), F.lit(False).alias("keyed"), F.lit(None).cast("array<string>").alias("k")))
+        for name, fail in row
+    ]
+    for name, cols, ignore_nulls in groups:
+        key = F.array(*[F.col(c).cast("string") for c in cols])
+        cell = F.struct(F.lit(name).alias("rule"), F.lit(True).alias("keyed"), key.alias("k"))
+        if ignore_nulls:
+            cell = F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]), cell)
+        cells.append(cell)
+    counted = (
+        df.select(F.inline(F.array_compact(F.array(*cells))))
+        .groupBy("rule", "keyed", "k")
+        .count()
+        .groupBy("rule")
+        .agg(F.sum(F.when(~F.col("keyed") | (F.col("count") > 1), F.col("count"))).cast("bigint").alias("failing_rows"))
+    )
+    names = [name for name, _ in row] + [name for name, _, _ in groups]
+    spark = df.sparkSession
+    every = spark.createDataFrame([(n,) for n in names], "rule string")
+    return every.join(counted, "rule", "left").select(
+        F.lit(contract.table).alias("table_name"), "rule", F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows")
+    )
 
 
 def conform(df: DataFrame, contract: Contract) -> DataFrame:
