@@ -81,9 +81,10 @@ def fit(labelled: DataFrame, label: str, features: Sequence[Feature], holdout: f
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     votes = fit_votes(train, label, features).persist(StorageLevel.MEMORY_AND_DISK)
-    top = train.groupBy(label).count().orderBy(F.desc("count"), label).limit(1).collect()
-    total = train.count()
-    fallback = (top[0][label], top[0]["count"] / total) if top else (None, 0.0)
+    label_counts = train.groupBy(label).count().collect()
+    total = sum(r["count"] for r in label_counts)
+    top = min(label_counts, key=lambda r: (-r["count"], r[label]), default=None)
+    fallback = (top[label], top["count"] / total) if top else (None, 0.0)
     scored = _attach(votes, test, features).persist(StorageLevel.MEMORY_AND_DISK)
     stats = scored.agg(
         *[F.count_if(F.col(f"_p{i}").isNotNull()).alias(f"n{i}") for i in range(len(features))],
@@ -94,9 +95,9 @@ def fit(labelled: DataFrame, label: str, features: Sequence[Feature], holdout: f
         key=lambda x: -x[1],
     )
     model = DecisionList(votes, ranked, features, fallback, label)
-    evaluated = predict(model, test, "_pred")
+    evaluated = _choose(model, scored, "_pred")
     hits = evaluated.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_pred") == F.col(label).cast(evaluated.schema["_pred"].dataType)).alias("h")
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_pred") == F.col(label).cast("string")).alias("h")
     ).collect()[0]
     model.accuracy = hits["h"] / hits["n"] if hits["n"] else None
     scored.unpersist()
@@ -106,7 +107,10 @@ def fit(labelled: DataFrame, label: str, features: Sequence[Feature], holdout: f
 
 def predict(model: DecisionList, rows: DataFrame, out: str = "prediction") -> DataFrame:
     """Prediction from the first applicable feature in learned order, else the overall mode."""
-    attached = _attach(model.votes, rows, model.features)
+    return _choose(model, _attach(model.votes, rows, model.features), out)
+
+
+def _choose(model: DecisionList, attached: DataFrame, out: str) -> DataFrame:
     index = {f.name: i for i, f in enumerate(model.features)}
     accuracy = dict(model.order)
     choice = F.coalesce(
