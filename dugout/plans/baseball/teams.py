@@ -333,8 +333,9 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 1) -> DataFrame:
     A team id whose snapshots end in season s is linked to an id whose
     snapshots start within ``max_gap`` seasons after s, when they share a
     venue, a nickname in the same league, or a parent organisation (last row
-    of the old id against first row of the new one).  Candidates come from
-    equi-joins on (season, attribute), never from all pairs; each old id keeps
+    of the old id against first row of the new one), and that attribute block
+    holds exactly one ending and one starting id.  Candidates come from
+    grouped counts and 1:1 equi-joins, never from all pairs; each old id keeps
     its best-supported successor and each new id its best-supported
     predecessor, and only mutual choices become links.  Returns
     ``from_team_id, to_team_id, season, evidence, franchise_id`` where the
@@ -348,9 +349,18 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 1) -> DataFrame:
     candidates = []
     for name, keys in LINEAGE_EVIDENCE:
         for gap in range(1, max_gap + 1):
+            block = ["season", *keys]
             a = ends.select(F.col("id").alias("from_team_id"), (F.col("last") + gap).alias("season"), *keys)
             b = starts.select(F.col("id").alias("to_team_id"), F.col("first").alias("season"), *keys)
-            joined = a.join(b, ["season", *keys]).where(F.col("from_team_id") != F.col("to_team_id"))
+            # Evidence counts only where it is unambiguous: one id ends and one
+            # id starts in the block, so no block ever pairs many with many.
+            lone_a = a.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), F.min("from_team_id").alias("from_team_id"))
+            lone_b = b.groupBy(*block).agg(F.count(F.lit(1)).alias("_m"), F.min("to_team_id").alias("to_team_id"))
+            joined = (
+                lone_a.where(F.col("_n") == 1)
+                .join(lone_b.where(F.col("_m") == 1), block)
+                .where(F.col("from_team_id") != F.col("to_team_id"))
+            )
             candidates.append(joined.select("from_team_id", "to_team_id", "season", F.lit(name).alias("evidence")))
     pairs = candidates[0]
     for more in candidates[1:]:

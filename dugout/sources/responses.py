@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from dugout.functions.json import json_int, json_kind, json_text
 from dugout.functions.numbers import parse_signed_int
+from dugout.session import shared_dir
 
 # Columns that identify one request; nulls compare equal.
 REQUEST_KEY = ("dataset", "season", "sport_id", "page_offset")
@@ -235,8 +236,8 @@ def schema_drift(responses: DataFrame, max_depth: int = 8) -> DataFrame:
 
     Nested objects flatten to dotted paths and arrays are leaves.  An
     element's season is its own ``season`` value (integer or digit text),
-    else the response's.  The flattening explodes one object level at a time
-    and stops at the first level with no objects left.
+    else the response's.  The flattening explodes one object level at a time,
+    checkpointing each level, and stops at the first level with no objects left.
     """
     elements = explode_records(accepted(responses), keep=("dataset", "season")).select(
         "dataset",
@@ -248,9 +249,12 @@ def schema_drift(responses: DataFrame, max_depth: int = 8) -> DataFrame:
         .select("dataset", "season", F.explode(F.col("record").try_cast("map<string,variant>")).alias("field", "value"))
         .withColumn("kind", json_kind("value"))
     )
+    shared_dir(responses.sparkSession)
     leaves = []
     for _ in range(max_depth):
-        level = level.persist()
+        # Each level is written to the checkpoint folder once; its leaves and
+        # the objects expanded into the next level both read it.
+        level = level.checkpoint(eager=True)
         leaves.append(level.where(F.col("kind") != "object"))
         nested = level.where(F.col("kind") == "object")
         if nested.isEmpty():
