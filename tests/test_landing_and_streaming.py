@@ -149,3 +149,50 @@ def test_body_size_quantiles_bracket(spark, sf001):
             below = sum(x < v for x in values) / len(values)
             assert v in values
             assert below - 0.01 <= q <= at_or_below + 0.01
+
+
+def _kind(v):
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "null"
+
+
+def _flatten(obj, prefix=""):
+    for k, v in obj.items():
+        if isinstance(v, dict):
+            yield from _flatten(v, f"{prefix}{k}.")
+        else:
+            yield f"{prefix}{k}", v
+
+
+def test_schema_drift_by_hand(spark, sf001):
+    from dugout.plans.baseball.landing import raw_schema_drift_report, responses
+
+    stats = {}
+    for r in R.accepted(responses(spark, sf001)).select("dataset", "endpoint", "season", "body").collect():
+        for el in json.loads(r["body"])[r["endpoint"]]:
+            if not isinstance(el, dict):
+                continue
+            own = el.get("season")
+            season = int(own) if own is not None and str(own).lstrip("-").isdigit() else r["season"]
+            for field, value in _flatten(el):
+                s = stats.setdefault((r["dataset"], field), [0, None, None, set()])
+                if value is None:
+                    continue
+                s[0] += 1
+                s[3].add(_kind(value))
+                if season is not None:
+                    s[1] = season if s[1] is None else min(s[1], season)
+                    s[2] = season if s[2] is None else max(s[2], season)
+    expected = {k: (v[0], v[1], v[2], tuple(sorted(v[3]))) for k, v in stats.items()}
+    got = {
+        (r["dataset"], r["field"]): (r["records"], r["first_season"], r["last_season"], tuple(r["kinds"]))
+        for r in raw_schema_drift_report(spark, sf001).collect()
+    }
+    assert got == expected
