@@ -2,8 +2,8 @@
 
 Records are parsed once into Spark's VARIANT type and read field by field with
 a JSON path.  Variant casts are lenient (``true`` or ``1.5`` read as a bigint
-give 1), so integers go through their text: a JSON integer or a string of
-decimal digits counts, anything else is null.
+give 1), so integers go through their text: a JSON integer (either sign) or a
+string of decimal digits counts, anything else is null.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dugout.functions.numbers import parse_signed_int
+from dugout.functions.numbers import parse_decimal_int, parse_signed_int
 
 
 def _col(c: Column | str) -> Column:
@@ -29,8 +29,10 @@ def json_text(value: Column | str, dotted: str) -> Column:
 
 
 def json_int(value: Column | str, dotted: str) -> Column:
-    """The field as bigint when it is an integer or a digit string, else null."""
-    return parse_signed_int(json_text(value, dotted))
+    """The field as bigint when it is a JSON integer or a string of decimal digits, else null."""
+    leaf = F.variant_get(_col(value), json_path(dotted), "variant")
+    text = json_text(value, dotted)
+    return F.when(F.schema_of_variant(leaf) == "STRING", parse_decimal_int(text)).otherwise(parse_signed_int(text))
 
 
 def json_bool(value: Column | str, dotted: str) -> Column:

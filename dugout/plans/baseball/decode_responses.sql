@@ -21,7 +21,7 @@ elements AS (
 SELECT response_id, dataset, CAST(record_index AS INTEGER) AS record_index,
     CASE
         WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.id') AS BIGINT)
-        WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '-?[0-9]+')
+        WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '[0-9]+')
             THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT)
     END AS record_id
 FROM elements

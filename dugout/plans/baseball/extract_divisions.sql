@@ -21,19 +21,19 @@ records AS (
 ),
 typed AS (
     SELECT
-    CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.id') AS BIGINT) WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) END AS "id",
+    CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.id') AS BIGINT) WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) END AS "id",
     json_extract_string(rec, '$.name') AS "name",
     json_extract_string(rec, '$.season') AS "season",
     json_extract_string(rec, '$.nameShort') AS "nameShort",
     json_extract_string(rec, '$.link') AS "link",
     json_extract_string(rec, '$.abbreviation') AS "abbreviation",
-    CASE WHEN json_type(rec, '$.league.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.league.id') AS BIGINT) WHEN json_type(rec, '$.league.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.league.id'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.league.id') AS BIGINT) END AS "league_id",
+    CASE WHEN json_type(rec, '$.league.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.league.id') AS BIGINT) WHEN json_type(rec, '$.league.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.league.id'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.league.id') AS BIGINT) END AS "league_id",
     json_extract_string(rec, '$.league.link') AS "league_link",
-    CASE WHEN json_type(rec, '$.sport.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sport.id') AS BIGINT) WHEN json_type(rec, '$.sport.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sport.id'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sport.id') AS BIGINT) END AS "sport_id",
+    CASE WHEN json_type(rec, '$.sport.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sport.id') AS BIGINT) WHEN json_type(rec, '$.sport.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sport.id'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sport.id') AS BIGINT) END AS "sport_id",
     json_extract_string(rec, '$.sport.link') AS "sport_link",
     CASE WHEN json_type(rec, '$.hasWildcard') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.hasWildcard') AS BOOLEAN) END AS "hasWildcard",
-    CASE WHEN json_type(rec, '$.sortOrder') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sortOrder') AS BIGINT) WHEN json_type(rec, '$.sortOrder') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sortOrder'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sortOrder') AS BIGINT) END AS "sortOrder",
-    CASE WHEN json_type(rec, '$.numPlayoffTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numPlayoffTeams') AS BIGINT) WHEN json_type(rec, '$.numPlayoffTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numPlayoffTeams'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numPlayoffTeams') AS BIGINT) END AS "numPlayoffTeams",
+    CASE WHEN json_type(rec, '$.sortOrder') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sortOrder') AS BIGINT) WHEN json_type(rec, '$.sortOrder') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sortOrder'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sortOrder') AS BIGINT) END AS "sortOrder",
+    CASE WHEN json_type(rec, '$.numPlayoffTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numPlayoffTeams') AS BIGINT) WHEN json_type(rec, '$.numPlayoffTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numPlayoffTeams'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numPlayoffTeams') AS BIGINT) END AS "numPlayoffTeams",
     CASE WHEN json_type(rec, '$.active') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.active') AS BOOLEAN) END AS "active"
     FROM records
 )

@@ -21,7 +21,7 @@ records AS (
 ),
 typed AS (
     SELECT
-    CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.id') AS BIGINT) WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) END AS "id",
+    CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.id') AS BIGINT) WHEN json_type(rec, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.id'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) END AS "id",
     json_extract_string(rec, '$.name') AS "name",
     json_extract_string(rec, '$.link') AS "link",
     json_extract_string(rec, '$.abbreviation') AS "abbreviation",
@@ -29,17 +29,17 @@ typed AS (
     json_extract_string(rec, '$.seasonState') AS "seasonState",
     CASE WHEN json_type(rec, '$.hasWildCard') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.hasWildCard') AS BOOLEAN) END AS "hasWildCard",
     CASE WHEN json_type(rec, '$.hasSplitSeason') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.hasSplitSeason') AS BOOLEAN) END AS "hasSplitSeason",
-    CASE WHEN json_type(rec, '$.numGames') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numGames') AS BIGINT) WHEN json_type(rec, '$.numGames') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numGames'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numGames') AS BIGINT) END AS "numGames",
+    CASE WHEN json_type(rec, '$.numGames') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numGames') AS BIGINT) WHEN json_type(rec, '$.numGames') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numGames'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numGames') AS BIGINT) END AS "numGames",
     CASE WHEN json_type(rec, '$.hasPlayoffPoints') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.hasPlayoffPoints') AS BOOLEAN) END AS "hasPlayoffPoints",
-    CASE WHEN json_type(rec, '$.numTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numTeams') AS BIGINT) WHEN json_type(rec, '$.numTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numTeams'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numTeams') AS BIGINT) END AS "numTeams",
-    CASE WHEN json_type(rec, '$.numWildcardTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numWildcardTeams') AS BIGINT) WHEN json_type(rec, '$.numWildcardTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numWildcardTeams'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numWildcardTeams') AS BIGINT) END AS "numWildcardTeams",
+    CASE WHEN json_type(rec, '$.numTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numTeams') AS BIGINT) WHEN json_type(rec, '$.numTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numTeams'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numTeams') AS BIGINT) END AS "numTeams",
+    CASE WHEN json_type(rec, '$.numWildcardTeams') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.numWildcardTeams') AS BIGINT) WHEN json_type(rec, '$.numWildcardTeams') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.numWildcardTeams'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.numWildcardTeams') AS BIGINT) END AS "numWildcardTeams",
     json_extract_string(rec, '$.season') AS "season",
     json_extract_string(rec, '$.orgCode') AS "orgCode",
     CASE WHEN json_type(rec, '$.conferencesInUse') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.conferencesInUse') AS BOOLEAN) END AS "conferencesInUse",
     CASE WHEN json_type(rec, '$.divisionsInUse') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.divisionsInUse') AS BOOLEAN) END AS "divisionsInUse",
-    CASE WHEN json_type(rec, '$.sport.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sport.id') AS BIGINT) WHEN json_type(rec, '$.sport.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sport.id'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sport.id') AS BIGINT) END AS "sport_id",
+    CASE WHEN json_type(rec, '$.sport.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sport.id') AS BIGINT) WHEN json_type(rec, '$.sport.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sport.id'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sport.id') AS BIGINT) END AS "sport_id",
     json_extract_string(rec, '$.sport.link') AS "sport_link",
-    CASE WHEN json_type(rec, '$.sortOrder') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sortOrder') AS BIGINT) WHEN json_type(rec, '$.sortOrder') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sortOrder'), '-?[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sortOrder') AS BIGINT) END AS "sortOrder",
+    CASE WHEN json_type(rec, '$.sortOrder') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.sortOrder') AS BIGINT) WHEN json_type(rec, '$.sortOrder') = 'VARCHAR' AND regexp_full_match(json_extract_string(rec, '$.sortOrder'), '[0-9]+') THEN TRY_CAST(json_extract_string(rec, '$.sortOrder') AS BIGINT) END AS "sortOrder",
     CASE WHEN json_type(rec, '$.active') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.active') AS BOOLEAN) END AS "active"
     FROM records
 )

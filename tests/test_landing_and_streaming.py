@@ -38,7 +38,7 @@ RESPONSES = [
     (6, "teams", "teams", 2023, None, 0, 200, _at(4), '{"other":[]}'),
     (7, "teams", "teams", 2024, None, 0, 200, _at(4), '{"teams":null}'),
     (8, "teams", "teams", 2025, None, 0, 200, _at(5), '{"teams":[]}'),
-    (9, "teams", "teams", 2026, None, 0, 200, _at(6), '{"teams":[{"id":"12"},{"id":1.5},{"name":"x"}]}'),
+    (9, "teams", "teams", 2026, None, 0, 200, _at(6), '{"teams":[{"id":"12"},{"id":1.5},{"name":"x"},{"id":"-3"},{"id":-3},{"id":true}]}'),
     # A late arrival: fetched before response 2 but landed after it.
     (10, "teams", "teams", 2020, None, 0, 200, _at(0), _teams(7)),
     (11, "sports", "sports", None, None, None, 200, _at(7), '{"sports":[{"id":1,"code":"abc"}]}'),
@@ -60,6 +60,7 @@ def test_reasons_and_decode(spark):
     assert reasons == {3: "status", 4: "no_body", 5: "malformed", 6: "missing_key", 7: "null_records"}
     decoded = {(r["response_id"], r["record_index"]): r["record_id"] for r in R.decode(df).collect()}
     assert decoded[(9, 0)] == 12 and decoded[(9, 1)] is None and decoded[(9, 2)] is None
+    assert decoded[(9, 3)] is None and decoded[(9, 4)] == -3 and decoded[(9, 5)] is None
     assert not any(k[0] == 8 for k in decoded)
 
 
