@@ -108,19 +108,33 @@ def group_checks(contract: Contract) -> list[tuple[str, list[str], bool]]:
     return checks
 
 
-def repeat_stats(df: DataFrame, cols: Sequence[str], ignore_nulls: bool = False) -> DataFrame:
-    """One row: ``repeated`` (distinct values held by several rows) and ``failing_rows``.
+def key_repeat_stats(df: DataFrame, checks: Sequence[tuple[str, Sequence[str], bool]]) -> DataFrame:
+    """Per named key check: ``repeated`` (distinct keys held by several rows) and ``failing_rows``.
 
-    Nulls compare equal within a key; with ``ignore_nulls`` rows holding a
-    null are left out.
+    ``checks`` holds (name, columns, ignore_nulls).  All checks share one pass
+    over the table and one partially aggregated shuffle; every check is
+    listed, with zeros when clean.  Nulls in a key compare equal unless the
+    check ignores rows holding one.
     """
-    source = df
-    if ignore_nulls:
-        source = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    counts = source.groupBy(F.struct(*[F.col(c) for c in cols]).alias("_k")).count().where(F.col("count") > 1)
-    return counts.agg(
-        F.count(F.lit(1)).alias("repeated"),
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("failing_rows"),
+    cells = []
+    for name, cols, ignore_nulls in checks:
+        cell = F.struct(F.lit(name).alias("check"), F.array(*[F.col(c).cast("string") for c in cols]).alias("k"))
+        if ignore_nulls:
+            cell = F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]), cell)
+        cells.append(cell)
+    counted = (
+        df.select(F.inline(F.array_compact(F.array(*cells))))
+        .groupBy("check", "k")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("check")
+        .agg(F.count(F.lit(1)).alias("repeated"), F.sum("count").alias("failing_rows"))
+    )
+    every = df.sparkSession.createDataFrame([(name,) for name, _, _ in checks], "check string")
+    return every.join(counted, "check", "left").select(
+        "check",
+        F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"),
+        F.coalesce("failing_rows", F.lit(0)).cast("bigint").alias("failing_rows"),
     )
 
 
