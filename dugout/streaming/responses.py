@@ -8,7 +8,8 @@ last committed batch.  Sinks are exactly-once without deleting anything:
 * ``foreachBatch`` sinks write each batch's output once to a folder named by
   the batch id (a replayed batch finds it complete and skips it), and state
   that spans batches (keys already decoded, the current-response table, the
-  hourly counts) is read from the complete outputs of earlier batches.
+  hourly counts) is a table with one complete version per batch, read from
+  the latest version before the batch.
 """
 
 from __future__ import annotations
@@ -71,6 +72,11 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None) -> D
     return spark.read.parquet(*folders) if folders else None
 
 
+def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    folders = complete_batches(spark, root, before)
+    return spark.read.parquet(folders[-1]) if folders else None
+
+
 def _run(stream: DataFrame, sink: str, write: Callable[[DataFrame, int], None] | None = None, mode: str = "append") -> None:
     writer = stream.writeStream.option("checkpointLocation", f"{sink}/_checkpoint").outputMode(mode)
     if write is None:
@@ -113,11 +119,17 @@ def _decode_batch(sink: str) -> Callable[[DataFrame, int], None]:
         acc = R.accepted(batch)
         key = R.request_key()
         winners = acc.groupBy(key.alias("k")).agg(F.min("response_id").alias("response_id"))
-        seen = read_batches(spark, keys_root, before=batch_id)
+        seen = _latest_version(spark, keys_root, before=batch_id)
         if seen is not None:
             winners = winners.join(seen.select("k"), "k", "left_anti")
-        write_once(winners, _batch_location(keys_root, batch_id))
-        chosen = read_landed(spark, _batch_location(keys_root, batch_id)).select("response_id")
+        # The key table is cumulative: version N holds every key decoded up to batch N.
+        decoded = winners.withColumn("batch", F.lit(batch_id))
+        if seen is not None:
+            decoded = seen.unionByName(decoded)
+        write_once(decoded, _batch_location(keys_root, batch_id))
+        chosen = (
+            read_landed(spark, _batch_location(keys_root, batch_id)).where(F.col("batch") == batch_id).select("response_id")
+        )
         records = R.explode_records(acc.join(chosen, "response_id", "left_semi"), keep=("response_id", "dataset", "season"))
         out = records.select(
             "response_id",
@@ -155,11 +167,6 @@ def stream_decode_responses(spark: SparkSession, folder: str) -> DataFrame:
 CURRENT_SCHEMA = "dataset string, season int, sport_id bigint, page_offset bigint, response_id bigint, fetched_at timestamp_ntz"
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    folders = complete_batches(spark, root, before)
-    return spark.read.parquet(folders[-1]) if folders else None
-
-
 def _upsert_batch(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
