@@ -64,10 +64,10 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(~has_key, "missing_key")
         .when(records.isNull(), "null_records")
     )
-    # The verdict leaves through a one-row generator: filters on it then stay
+    # The outcome leaves through a one-row generator: filters on it then stay
     # above the parse instead of being pushed down and re-parsing each body.
-    verdict = F.struct(reason.alias("reason"), F.when(reason.isNull(), records).alias("records"))
-    return df.select(*responses.columns, F.inline(F.array(verdict)))
+    outcome = F.struct(reason.alias("reason"), F.when(reason.isNull(), records).alias("records"))
+    return df.select(*responses.columns, F.inline(F.array(outcome)))
 
 
 def accepted(responses: DataFrame) -> DataFrame:
