@@ -6,6 +6,10 @@ One read schema serves every season: a dataset's columns are declared once as
 are never read; fields a record lacks are null.  All seasons are decoded in a
 single scan of the response table, with the season and sport scope pushed to
 the Parquet reader.
+
+Two general tools sit beside it: :func:`flatten_struct` turns nested struct
+columns into flat ``parent_child`` columns, and :func:`union_drifting` appends
+frames whose columns drift, refusing silent type coercion.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.functions.json import extract
 from dugout.functions.numbers import parse_signed_int
@@ -70,3 +75,49 @@ def extract_records(
         season_value = parse_signed_int(F.col("season").cast("string"))
         out = out.where(season_filter(season_value, record_years))
     return out
+
+
+def flatten_struct(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Nested struct columns become flat ``parent<sep>child`` columns; arrays stay as they are.
+
+    One projection generated by walking the schema, so Spark reads each leaf
+    directly (and prunes the rest when the result is narrowed further).
+    """
+    def leaves(dtype: T.DataType, path: list[str]) -> list[Column]:
+        if isinstance(dtype, T.StructType):
+            out: list[Column] = []
+            for f in dtype.fields:
+                out.extend(leaves(f.dataType, [*path, f.name]))
+            return out
+        column = F.col(path[0])
+        for name in path[1:]:
+            column = column.getField(name)
+        return [column.alias(sep.join(path))]
+
+    cols: list[Column] = []
+    for f in df.schema.fields:
+        cols.extend(leaves(f.dataType, [f.name]))
+    return df.select(*cols)
+
+
+class SchemaConflict(TypeError):
+    """Frames being appended disagree on a column's type."""
+
+
+def union_drifting(frames: Sequence[DataFrame]) -> DataFrame:
+    """Append frames by column name, null-filling columns a frame lacks; repeats are kept.
+
+    A column holding different types in different frames is refused rather
+    than silently coerced (``unionByName`` would turn text and numbers into
+    one type).
+    """
+    seen: dict[str, object] = {}
+    for frame in frames:
+        for f in frame.schema.fields:
+            if f.name in seen and seen[f.name] != f.dataType:
+                raise SchemaConflict(f"column {f.name!r} is {seen[f.name]} in one frame and {f.dataType} in another")
+            seen.setdefault(f.name, f.dataType)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
