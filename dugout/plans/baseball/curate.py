@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.contracts import conform, flag, validate
-from dugout.operators.integrity import keep_only, key_set, mutual_filter, with_sentinel
+from dugout.operators.integrity import IntegrityViolation, keep_only, key_set, mutual_filter, reference_report, with_sentinel
 from dugout.plans.baseball import curated as C
 from dugout.session import fresh_location
 from dugout.sources.landing import read_landed, write_once
@@ -167,12 +167,12 @@ def sports_without_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return lonely.select("sport_id", "sport_code", "sport_name")
 
 
-class UnknownLeagueReferences(ValueError):
+class UnknownLeagueReferences(IntegrityViolation):
     """Members reference leagues that are not known."""
 
 
-def league_references(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per member: rows checked and rows whose league is not a valid league or -1."""
+def league_members(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The members whose league must be known, and the known leagues (valid leagues plus -1)."""
     leagues = valid_rows(C.leagues_table(raw["raw_leagues"]), C.LEAGUES)
     known = with_sentinel(key_set(leagues, "league_id"), "league_id", C.NO_LEAGUE)
     divisions, _ = C.divisions_tables(raw["raw_divisions"], raw["raw_leagues"])
@@ -184,21 +184,13 @@ def league_references(raw: dict[str, DataFrame]) -> DataFrame:
         "seasons": seasons,
         "team_seasons": C.team_seasons_table(raw["raw_teams"]),
     }
-    known_flag = known.select("league_id", F.lit(True).alias("_known"))
-    parts = []
-    for name, df in members.items():
-        checked = df.select("league_id").join(known_flag, "league_id", "left")
-        parts.append(
-            checked.agg(
-                F.lit(name).alias("member"),
-                F.count(F.lit(1)).alias("checked_rows"),
-                F.count_if(F.col("_known").isNull()).alias("rejected_rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return members, known
+
+
+def league_references(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per member: rows checked and rows whose league is not a valid league or -1."""
+    members, known = league_members(raw)
+    return reference_report(members, known, "league_id")
 
 
 def league_reference_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +201,5 @@ def league_reference_validation(spark: SparkSession, folder: str) -> DataFrame:
         log.warning("league references %s: checked %d, rejected %d", r["member"], r["checked_rows"], r["rejected_rows"])
     bad = {r["member"]: r["rejected_rows"] for r in rows if r["rejected_rows"]}
     if bad:
-        detail = ", ".join(f"{m}: {n}" for m, n in sorted(bad.items()))
-        raise UnknownLeagueReferences(f"rows reference unknown leagues ({detail})")
+        raise UnknownLeagueReferences("league_id", bad)
     return spark.createDataFrame(rows, report.schema)

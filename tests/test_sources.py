@@ -28,3 +28,16 @@ def test_union_drifting_refuses_type_conflicts(spark):
     b = spark.createDataFrame([(2026,)], "season bigint")
     with pytest.raises(SchemaConflict):
         union_drifting([a, b])
+
+
+def test_reference_validation_reports_and_raises(spark):
+    from dugout.operators.integrity import IntegrityViolation, validate_references, with_sentinel
+
+    leagues = with_sentinel(spark.createDataFrame([(10,), (11,)], "league_id bigint"), "league_id", -1)
+    clean = {"a": spark.createDataFrame([(10,), (-1,), (-1,)], "league_id bigint")}
+    report = {r["member"]: (r["checked_rows"], r["rejected_rows"]) for r in validate_references(clean, leagues, "league_id").collect()}
+    assert report == {"a": (3, 0)}
+    dirty = {**clean, "b": spark.createDataFrame([(12,), (None,), (11,)], "league_id bigint")}
+    with pytest.raises(IntegrityViolation) as err:
+        validate_references(dirty, leagues, "league_id")
+    assert err.value.counts == {"b": 2}
