@@ -12,6 +12,7 @@ from dugout.operators.history import changes, intervals, settled_seasons
 from dugout.operators.repair import group_mode
 from dugout.operators.similarity import near_duplicates
 from dugout.plans.baseball.curated import NO_LEAGUE
+from dugout.session import spread_for_compute
 from dugout.sources.tables import read_table
 
 
@@ -244,7 +245,7 @@ def normalization_conflicts(raw_teams: DataFrame) -> DataFrame:
         .where(F.col("text").isNotNull())
         .distinct()
     )
-    folded = texts.withColumn("normalized", fold_text("text"))
+    folded = spread_for_compute(texts, "team_id").withColumn("normalized", fold_text("text"))
     return (
         folded.groupBy("team_id", "column_name", "normalized")
         .agg(F.array_sort(F.collect_list("text")).alias("variants"))

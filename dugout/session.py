@@ -56,3 +56,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_compute(df, *cols):
+    """Hash-spread rows over every core before CPU-heavy per-row work.
+
+    AQE sizes partitions by bytes, so a few megabytes of distinct texts can
+    end up in one task even when each row costs thousands of hash
+    evaluations.  An explicit partition count is kept by AQE.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *cols)
