@@ -77,8 +77,14 @@ def _attach(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature]
 
 
 def fit(labelled: DataFrame, label: str, features: Sequence[Feature], holdout: float = 0.1, seed: int = 7) -> DecisionList:
-    """Train on a random ``1 - holdout`` of labelled rows and order features on the rest."""
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed)
+    """Train on a random ``1 - holdout`` of labelled rows and order features on the rest.
+
+    The split is a seeded hash of the whole row: repeatable on recomputation
+    without sorting partitions, and exact repeats of a row stay on one side.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in labelled.columns], F.lit(seed)), F.lit(10000))
+    held = bucket < F.lit(int(round(holdout * 10000)))
+    train, test = labelled.where(~held), labelled.where(held)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     votes = fit_votes(train, label, features).persist(StorageLevel.MEMORY_AND_DISK)
     label_counts = train.groupBy(label).count().collect()
