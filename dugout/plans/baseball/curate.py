@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.contracts import conform, flag, validate
 from dugout.operators.integrity import IntegrityViolation, keep_only, key_set, mutual_filter, reference_report, with_sentinel
 from dugout.plans.baseball import curated as C
-from dugout.session import fresh_location
+from dugout.session import fresh_location, shared_dir
 from dugout.sources.landing import read_landed, write_once
 from dugout.sources.tables import read_table
 
@@ -71,12 +70,16 @@ def curate_team_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return validate(C.team_seasons_table(read_table(spark, folder, "raw_teams")), C.TEAM_SEASONS)
 
 
-def _split(df: DataFrame, contract) -> tuple[DataFrame, DataFrame, DataFrame]:
-    flagged = flag(df, contract).persist(StorageLevel.MEMORY_AND_DISK)
+def _split(df: DataFrame, contract) -> tuple[DataFrame, DataFrame]:
+    # The flagged table is written once to the shared checkpoint folder; the
+    # kept and rejected outputs (and the cross-table filters) read those files,
+    # so a lost executor costs a re-read, not a re-run of every check.
+    shared_dir(df.sparkSession)
+    flagged = flag(df, contract).checkpoint(eager=True)
     passing = F.size("failed_rules") == 0
     kept = conform(flagged.where(passing), contract)
     rejected = flagged.where(~passing).select(*contract.names, "failed_rules")
-    return flagged, kept, rejected
+    return kept, rejected
 
 
 def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
@@ -88,13 +91,11 @@ def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
     rows the table had before checks.  Leagues feed the division labels only
     after their own validation.
     """
-    persisted: list[DataFrame] = []
     kept: dict[str, DataFrame] = {}
     rejected: dict[str, list[DataFrame]] = {}
 
     def split(name: str, df: DataFrame) -> None:
-        flagged, k, r = _split(df, C.CONTRACTS[name])
-        persisted.append(flagged)
+        k, r = _split(df, C.CONTRACTS[name])
         kept[name], rejected[name] = k, [r]
 
     split("leagues", C.leagues_table(raw["raw_leagues"]))
@@ -124,8 +125,6 @@ def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
         for more in rejected[name][1:]:
             rejects = rejects.unionByName(more)
         write_once(rejects, f"{target}/{name}_rejected")
-    for df in persisted:
-        df.unpersist()
     spark = next(iter(raw.values())).sparkSession
     parts = [
         read_landed(spark, f"{target}/{name}{suffix}").select(
