@@ -197,3 +197,21 @@ def test_schema_drift_by_hand(spark, sf001):
         for r in raw_schema_drift_report(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_extract_scope_and_missing_fields(spark):
+    from dugout.plans.baseball import raw
+
+    spring = '{"teams":[{"id":1,"season":1995,"springLeague":{"id":50,"link":"/api/v1/league/50"}}]}'
+    rows = [
+        (101, "teams", "teams", 1985, None, 0, 200, _at(1), '{"teams":[{"id":1,"season":1985}]}'),
+        (102, "teams", "teams", 1995, None, 0, 200, _at(1), spring),
+        (103, "teams", "teams", 1995, 7, 0, 200, _at(1), '{"teams":[{"id":2,"season":1995}]}'),
+        (104, "teams", "teams", 1860, None, 0, 200, _at(1), '{"teams":[{"id":3,"season":1860}]}'),
+    ]
+    df = _responses(spark, rows)
+    default = {(r["id"], r["season"]): r["springLeague_id"] for r in raw.extract_teams(df).collect()}
+    assert default == {(1, 1985): None, (1, 1995): 50}
+    assert {r["id"] for r in raw.extract_teams(df, sport_id=7).collect()} == {2}
+    assert {r["id"] for r in raw.extract_teams(df, sport_id=-3).collect()} == {1}
+    assert {r["season"] for r in raw.extract_teams(df, years=range(1990, 2000)).collect()} == {1995}
