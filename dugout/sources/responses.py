@@ -88,13 +88,16 @@ def _pick_per_key(acc: DataFrame, earliest: bool) -> DataFrame:
     """Accepted rows that win their request key.
 
     The winner is found by a grouped min/max over narrow columns (partial
-    aggregation copes with a hot key) and joined back on the unique
-    response id, so bodies are never shuffled by request key.
+    aggregation copes with a hot key).  Bodies are then filtered by an anti
+    join with the losers, the superseded retries: a narrow set of ids that is
+    usually small enough for AQE to broadcast, so bodies are not shuffled.
     """
     order = F.struct("fetched_at", "response_id")
     pick = F.min(order) if earliest else F.max(order)
-    winners = acc.groupBy(*REQUEST_KEY).agg(pick.alias("w")).select(F.col("w.response_id").alias("response_id"))
-    return acc.join(winners, "response_id", "left_semi")
+    narrow = acc.select(*REQUEST_KEY, "fetched_at", "response_id")
+    winners = narrow.groupBy(*REQUEST_KEY).agg(pick.alias("w")).select(F.col("w.response_id").alias("response_id"))
+    losers = narrow.select("response_id").join(winners, "response_id", "left_anti")
+    return acc.join(losers, "response_id", "left_anti")
 
 
 def first_accepted(responses: DataFrame) -> DataFrame:
