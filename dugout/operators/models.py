@@ -76,13 +76,25 @@ def _attach(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature]
     return out
 
 
-def fit(labelled: DataFrame, label: str, features: Sequence[Feature], holdout: float = 0.1, seed: int = 7) -> DecisionList:
+def fit(
+    labelled: DataFrame,
+    label: str,
+    features: Sequence[Feature],
+    holdout: float = 0.1,
+    seed: int = 7,
+    inputs: Sequence[str] | None = None,
+) -> DecisionList:
     """Train on a random ``1 - holdout`` of labelled rows and order features on the rest.
 
     The split is a seeded hash of the whole row: repeatable on recomputation
     without sorting partitions, and exact repeats of a row stay on one side.
+    ``inputs`` names the columns the features read; the rows are narrowed to
+    them (and the label) before anything is persisted.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in labelled.columns], F.lit(seed)), F.lit(10000))
+    if inputs is not None:
+        labelled = labelled.select(*dict.fromkeys([label, *inputs]), bucket.alias("_bucket"))
+        bucket = F.col("_bucket")
     held = bucket < F.lit(int(round(holdout * 10000)))
     train, test = labelled.where(~held), labelled.where(held)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)

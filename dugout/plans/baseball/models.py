@@ -38,11 +38,15 @@ LEAGUE_FEATURES = (
 )
 
 
+# Raw team columns the league features read.
+LEAGUE_INPUTS = ("id", "season", "division_id", "springLeague_id", "venue_id", "parentOrgId", "teamCode", "sport_id")
+
+
 def fit_league_model(raw_teams: DataFrame, raw_leagues: DataFrame, holdout: float = 0.1, seed: int = 7) -> DecisionList:
     """Train on team rows whose league is a known league id."""
     known = raw_leagues.select(F.col("id").alias("league_id")).distinct()
     labelled = raw_teams.join(known, "league_id", "left_semi")
-    model = fit(labelled, "league_id", LEAGUE_FEATURES, holdout, seed)
+    model = fit(labelled, "league_id", LEAGUE_FEATURES, holdout, seed, inputs=LEAGUE_INPUTS)
     log.warning("league imputation held-out accuracy: %s", model.accuracy)
     return model
 
@@ -92,9 +96,14 @@ LOCATION_FEATURES = (
 )
 
 
+# Raw team columns the location features read.
+LOCATION_INPUTS = ("id", "season", "name", "teamName", "venue_id", "venue_name")
+
+
 def fit_location_model(raw_teams: DataFrame, holdout: float = 0.1, seed: int = 7) -> DecisionList:
+    """Train on team rows that report a location."""
     labelled = raw_teams.where(F.col("locationName").isNotNull())
-    model = fit(labelled, "locationName", LOCATION_FEATURES, holdout, seed)
+    model = fit(labelled, "locationName", LOCATION_FEATURES, holdout, seed, inputs=LOCATION_INPUTS)
     log.warning("location imputation held-out accuracy: %s", model.accuracy)
     return model
 
