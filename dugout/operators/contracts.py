@@ -25,7 +25,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,13 +181,12 @@ def conform(df: DataFrame, contract: Contract) -> DataFrame:
 def validate(df: DataFrame, contract: Contract) -> DataFrame:
     """Strict validation: the conformed table, or :class:`ContractViolation`.
 
-    The input is persisted while its rules are counted, so the checks and the
-    returned table share one computation of it.
+    Every rule is counted in one pass; nothing is cached, so a large table is
+    not pinned in executor storage while it is checked.  A table that passes
+    is computed again by whatever action consumes the returned DataFrame.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     counts = failure_counts(df, contract).where(F.col("failing_rows") > 0).collect()
     if counts:
-        df.unpersist()
         raise ContractViolation(contract.table, {r["rule"]: r["failing_rows"] for r in counts})
     return conform(df, contract)
 
