@@ -23,6 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Name of the cell that carries the overall most frequent label.
+FALLBACK = "overall_mode"
+
+
 @dataclass(frozen=True)
 class Feature:
     """A key for lookup features (``query`` defaults to ``train``), or a derived value to copy."""
@@ -45,9 +49,9 @@ class DecisionList:
     label: str
     accuracy: float | None = None
 
-    def predict(self, rows: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add ``out``, ``<out>_source`` and ``<out>_confidence`` to every row."""
-        return predict(self, rows, out)
+    def predict(self, rows: DataFrame, carry: Sequence[str], out: str = "prediction") -> DataFrame:
+        """``carry`` columns plus ``out``, ``<out>_source`` and ``<out>_confidence`` for every row."""
+        return predict(self, rows, carry, out)
 
 
 def fit_votes(train: DataFrame, label: str, features: Sequence[Feature]) -> DataFrame:
@@ -62,18 +66,41 @@ def fit_votes(train: DataFrame, label: str, features: Sequence[Feature]) -> Data
     )
 
 
-def _attach(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    out = rows
-    for i, f in enumerate(features):
+def _cells(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature], carry: Sequence[str], fallback=None) -> DataFrame:
+    """One cell per (row, applicable feature): ``_rid``, ``carry``, feature, value, share.
+
+    Every feature of a row becomes a cell in one pass; a single left join on
+    (feature, key) fills the lookup cells from the vote table, while copy cells
+    carry their derived value.  With ``fallback`` (value, share) every row also
+    gets an ``overall_mode`` cell, so no row is lost when nothing applies.
+    """
+    specs = []
+    for f in features:
         if f.copy:
-            out = out.withColumn(f"_p{i}", f.query_key()).withColumn(f"_s{i}", F.lit(None).cast("double"))
-            continue
-        table = model_votes.where(F.col("feature") == f.name).select(
-            F.col("key").alias(f"_k{i}"), F.col("label").alias(f"_p{i}"), F.col("share").alias(f"_s{i}")
+            key, value = F.lit(None).cast("string"), f.query_key().cast("string")
+        else:
+            key, value = f.query_key().cast("string"), F.lit(None).cast("string")
+        specs.append(F.struct(F.lit(f.name).alias("feature"), key.alias("key"), value.alias("value"), F.lit(None).cast("double").alias("share")))
+    if fallback is not None:
+        specs.append(
+            F.struct(
+                F.lit(FALLBACK).alias("feature"),
+                F.lit(None).cast("string").alias("key"),
+                F.lit(None if fallback[0] is None else str(fallback[0])).cast("string").alias("value"),
+                F.lit(float(fallback[1])).alias("share"),
+            )
         )
-        out = out.withColumn(f"_q{i}", f.query_key().cast("string")).join(table, F.col(f"_q{i}") == F.col(f"_k{i}"), "left")
-        out = out.drop(f"_q{i}", f"_k{i}")
-    return out
+    ids = rows.withColumn("_rid", F.monotonically_increasing_id())
+    cells = ids.select("_rid", *carry, F.inline(F.array(*specs)))
+    votes = model_votes.select("feature", "key", F.col("label").cast("string").alias("_vote"), F.col("share").alias("_vshare"))
+    joined = cells.join(votes, ["feature", "key"], "left")
+    return joined.select(
+        "_rid",
+        *carry,
+        "feature",
+        F.coalesce("_vote", "value").alias("value"),
+        F.coalesce("_vshare", "share").alias("share"),
+    ).where(F.col("value").isNotNull())
 
 
 def fit(
@@ -103,17 +130,12 @@ def fit(
     total = sum(r["count"] for r in label_counts)
     top = min(label_counts, key=lambda r: (-r["count"], r[label]), default=None)
     fallback = (top[label], top["count"] / total) if top else (None, 0.0)
-    scored = _attach(votes, test, features).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = scored.agg(
-        *[F.count_if(F.col(f"_p{i}").isNotNull()).alias(f"n{i}") for i in range(len(features))],
-        *[F.count_if(F.col(f"_p{i}") == F.col(label).cast(scored.schema[f"_p{i}"].dataType)).alias(f"h{i}") for i in range(len(features))],
-    ).collect()[0]
-    ranked = sorted(
-        ((f.name, stats[f"h{i}"] / stats[f"n{i}"]) for i, f in enumerate(features) if stats[f"n{i}"]),
-        key=lambda x: -x[1],
-    )
+    scored = _cells(votes, test, features, [label]).persist(StorageLevel.MEMORY_AND_DISK)
+    hit = F.col("value") == F.col(label).cast("string")
+    stats = scored.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("h")).collect()
+    ranked = sorted(((r["feature"], r["h"] / r["n"]) for r in stats if r["n"]), key=lambda x: (-x[1], x[0]))
     model = DecisionList(votes, ranked, features, fallback, label)
-    evaluated = _choose(model, scored, "_pred")
+    evaluated = _choose(model, test, [label], "_pred")
     hits = evaluated.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("_pred") == F.col(label).cast("string")).alias("h")
     ).collect()[0]
@@ -123,36 +145,27 @@ def fit(
     return model
 
 
-def predict(model: DecisionList, rows: DataFrame, out: str = "prediction") -> DataFrame:
-    """Prediction from the first applicable feature in learned order, else the overall mode."""
-    return _choose(model, _attach(model.votes, rows, model.features), out)
+def predict(model: DecisionList, rows: DataFrame, carry: Sequence[str], out: str = "prediction") -> DataFrame:
+    """Per row: ``carry`` columns, the prediction from the first applicable feature in learned
+    order (else the overall mode), its source and its confidence."""
+    return _choose(model, rows, carry, out)
 
 
-def _choose(model: DecisionList, attached: DataFrame, out: str) -> DataFrame:
-    index = {f.name: i for i, f in enumerate(model.features)}
+def _choose(model: DecisionList, rows: DataFrame, carry: Sequence[str], out: str) -> DataFrame:
+    rank = {name: i for i, (name, _) in enumerate(model.order)}
     accuracy = dict(model.order)
-    choice = F.coalesce(
-        *[
-            F.when(
-                F.col(f"_p{index[name]}").isNotNull(),
-                F.struct(
-                    F.col(f"_p{index[name]}").cast("string").alias("value"),
-                    F.lit(name).alias("source"),
-                    F.coalesce(F.col(f"_s{index[name]}"), F.lit(accuracy[name])).cast("double").alias("confidence"),
-                ),
-            )
-            for name, _ in model.order
-        ],
-        F.struct(
-            F.lit(None if model.fallback[0] is None else str(model.fallback[0])).cast("string").alias("value"),
-            F.lit("overall_mode").alias("source"),
-            F.lit(float(model.fallback[1])).alias("confidence"),
-        ),
-    )
-    temps = [c for c in attached.columns if c.startswith(("_p", "_s")) and c[2:].isdigit()]
-    return attached.withColumn("_choice", choice).select(
-        *[c for c in attached.columns if c not in temps],
-        F.col("_choice.value").alias(out),
-        F.col("_choice.source").alias(f"{out}_source"),
-        F.col("_choice.confidence").alias(f"{out}_confidence"),
+    cells = _cells(model.votes, rows, model.features, carry, fallback=model.fallback)
+    cells = cells.where(F.col("feature").isin([*rank, FALLBACK]))
+    priority = F.coalesce(F.element_at(F.create_map(*[x for n, i in rank.items() for x in (F.lit(n), F.lit(i))]), F.col("feature")), F.lit(len(rank))) if rank else F.lit(0)
+    confidence = F.coalesce(
+        F.col("share"),
+        F.element_at(F.create_map(*[x for n, a in accuracy.items() for x in (F.lit(n), F.lit(float(a)))]), F.col("feature")) if accuracy else F.lit(None),
+    ).cast("double")
+    best = F.min(F.struct(priority.alias("p"), F.col("value").alias("v"), F.col("feature").alias("f"), confidence.alias("c")))
+    chosen = cells.groupBy("_rid", *carry).agg(best.alias("_b"))
+    return chosen.select(
+        *carry,
+        F.col("_b.v").alias(out),
+        F.col("_b.f").alias(f"{out}_source"),
+        F.col("_b.c").alias(f"{out}_confidence"),
     )

@@ -54,7 +54,7 @@ def fit_league_model(raw_teams: DataFrame, raw_leagues: DataFrame, holdout: floa
 def impute_leagues(raw_teams: DataFrame, model: DecisionList) -> DataFrame:
     """Predicted league for every row with a null league (non-null leagues are never touched)."""
     missing = raw_teams.where(F.col("league_id").isNull())
-    predicted = model.predict(missing, "p")
+    predicted = model.predict(missing, ["id", "season"], "p")
     return predicted.select(
         F.col("id").alias("team_id"),
         "season",
@@ -111,7 +111,7 @@ def fit_location_model(raw_teams: DataFrame, holdout: float = 0.1, seed: int = 7
 def impute_locations(raw_teams: DataFrame, model: DecisionList) -> DataFrame:
     """Predicted location, its evidence and confidence for every row with a null location."""
     missing = raw_teams.where(F.col("locationName").isNull())
-    predicted = model.predict(missing, "p")
+    predicted = model.predict(missing, ["id", "season"], "p")
     return predicted.select(
         F.col("id").alias("team_id"),
         "season",
