@@ -126,10 +126,14 @@ def fit(
     train, test = labelled.where(~held), labelled.where(held)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     votes = fit_votes(train, label, features).persist(StorageLevel.MEMORY_AND_DISK)
-    label_counts = train.groupBy(label).count().collect()
-    total = sum(r["count"] for r in label_counts)
-    top = min(label_counts, key=lambda r: (-r["count"], r[label]), default=None)
-    fallback = (top[label], top["count"] / total) if top else (None, 0.0)
+    # The overall most frequent label (ties: lowest) and its share, as one aggregate row.
+    top = (
+        train.groupBy(label)
+        .count()
+        .agg(F.min(F.struct((-F.col("count")).alias("neg"), F.col(label).alias("v"))).alias("b"), F.sum("count").alias("n"))
+        .collect()[0]
+    )
+    fallback = (top["b"]["v"], -top["b"]["neg"] / top["n"]) if top["n"] else (None, 0.0)
     scored = _cells(votes, test, features, [label]).persist(StorageLevel.MEMORY_AND_DISK)
     hit = F.col("value") == F.col(label).cast("string")
     stats = scored.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("h")).collect()
