@@ -106,11 +106,18 @@ def land_all(responses_df: DataFrame, target: str) -> DataFrame:
     """
     spark = responses_df.sparkSession
     target = target.rstrip("/")
-    rows = []
+    written: dict[str, bool] = {}
+    parts = []
     for dataset in raw.DATASETS:
         location = f"{target}/{dataset}"
-        written = write_once(raw.extract(responses_df, dataset), location)
-        rows.append((dataset, written, read_landed(spark, location).count()))
+        written[dataset] = write_once(raw.extract(responses_df, dataset), location)
+        parts.append(read_landed(spark, location).select(F.lit(dataset).alias("dataset")))
+    landed = parts[0]
+    for more in parts[1:]:
+        landed = landed.unionByName(more)
+    # One job counts every landed table; an empty table has no group and counts 0.
+    counts = {r["dataset"]: r["n"] for r in landed.groupBy("dataset").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(ds, written[ds], counts.get(ds, 0)) for ds in raw.DATASETS]
     return spark.createDataFrame(rows, "dataset string, written boolean, row_count bigint")
 
 
