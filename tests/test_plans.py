@@ -46,3 +46,11 @@ def test_strict_jobs_fail_on_dirty_snapshots(spark, sf001):
     with pytest.raises(ContractViolation) as err:
         curate.curate_team_seasons(spark, sf001)
     assert err.value.counts.get("primary_key", 0) > 0
+
+
+def test_winning_responses_do_not_shuffle_bodies(spark, sf001):
+    df = raw.extract_teams(landing.responses(spark, sf001))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "LeftAnti" in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" not in plan
