@@ -147,16 +147,17 @@ def block_tree() -> Trees:
     return fit(table[:, :-1], table[:, -1], trees=1, depth=5, rate=1.0, ridge=1e-3, least=0.2)
 
 
-def main_text(html: str, tree: Trees) -> str:
-    """The article's blocks in page order, one on each line."""
-    blocks = text_blocks(html)
-    if not blocks:
-        return ""
-    own = np.array([(words, linked / words) for _, words, linked, _ in blocks])
-    edge = np.zeros((1, 2))
-    around = np.array([[place] for *_, place in blocks])
-    rows = np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), around])
-    return "\n".join(block[0] for block, keep in zip(blocks, tree.scores(rows) >= 0.5, strict=True) if keep)
+def main_texts(pages: list[str], tree: Trees) -> list[str]:
+    """For each page the article's blocks in order, one on each line."""
+    blocks = [text_blocks(page) for page in pages]
+    edge = (("", 1, 0, 0),)
+    rows = [
+        (own[1], own[2] / own[1], before[1] * (before is not edge[0]), before[2] / before[1], after[1] * (after is not edge[0]), after[2] / after[1], own[3])
+        for page in blocks
+        for before, own, after in zip((*edge, *page), page, (*page[1:], *edge), strict=False)
+    ]
+    keep = iter(tree.scores(np.array(rows, float).reshape(-1, 7)) >= 0.5)
+    return ["\n".join([block[0] for block in page if next(keep)]) for page in blocks]
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -170,7 +171,7 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(page or "", tree) for page in batch.column(1).to_pylist()], pa.string())
+            texts = pa.array(main_texts([page or "" for page in batch.column(1).to_pylist()], tree), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["row", "text"])
 
     return packed.mapInArrow(extract, f"row {packed.schema['row'].dataType.simpleString()}, text string").select("row.*", "text").drop("_")
