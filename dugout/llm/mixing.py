@@ -158,6 +158,12 @@ def with_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     return joined.select("row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
 
 
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = MOST_COPIES) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, some not at all; the columns stay."""
+    mixed = with_copies(docs, weights, most).where("mix.copies > 0")
+    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select(*docs.columns)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1 takes."""
     mixed = with_copies(read_table(spark, folder, "documents", ["doc_id", "source", "text"]))

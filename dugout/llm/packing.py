@@ -193,7 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     from pyspark.sql.pandas.types import to_arrow_type
 
     id_arrow = to_arrow_type(id_type)
-    schema = f"`{doc_id}` {id_type.simpleString()}, {PIECES}" + ", ids array<long>" * with_ids
+    schema = f"`{doc_id}` {id_type.simpleString()}, {PIECES}" + ", ids array<int>" * with_ids
     return docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("string")).mapInArrow(pack, schema)
 
 
@@ -212,7 +212,7 @@ def _rows(rows: list[tuple], id_type: pa.DataType, with_ids: bool) -> pa.RecordB
     columns = list(zip(*rows, strict=True)) or [()] * 8
     arrays = [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:7])]
     if with_ids:
-        arrays.append(pa.array([np.frombuffer(part, "<u4").astype(np.int64) for part in columns[7]], pa.list_(pa.int64())))
+        arrays.append(pa.array([np.frombuffer(part, "<i4") for part in columns[7]], pa.list_(pa.int32())))
     return pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"][: 7 + with_ids])
 
 
