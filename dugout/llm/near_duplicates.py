@@ -7,8 +7,8 @@ values differ in at most one value of some chunk, so they agree on one of the
 chance that a pair shares no key is below one in a million.
 
 Texts under one key are not all compared with each other.  Each is first
-compared with one text of its key; then only pairs that are still in different
-groups are.  Links are confirmed on the full sets.  A group of thousands of
+compared with one text of its key, a few times over; then only pairs that are
+still in different groups are.  Links are confirmed on the full sets.  A group of thousands of
 near copies so costs a comparison or a few for each copy.  Exact copies are
 one text from the start.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,8 @@ from dugout.sources.tables import read_table
 
 CHUNKS, LANES, BITS = 8, 5, 12
 SIGNATURE = [f"s{c}" for c in range(CHUNKS)]
-#: Pairs that share a key but differ in more values than this are not looked at further;
-#: pairs at a similarity of 0.8 do once in ten million.
-MOST_DIFFERENT = 24
+#: How often texts are compared with one other of their key before all pairs left over are.
+HUB_TURNS = 2
 #: Id lists up to this length are broadcast; longer ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -118,6 +118,20 @@ def _differences(a: str, b: str) -> Column:
     return reduce(Column.__add__, total)
 
 
+def most_different(percent: int) -> int:
+    """In how many values signatures may differ before a pair is ruled out unread.
+
+    Pairs just similar enough differ in more than that once in a million.
+    """
+    n, p = CHUNKS * LANES, 1 - percent / 100
+    above = 0.0
+    for k in range(n, 0, -1):
+        above += comb(n, k) * p**k * (1 - p) ** (n - k)
+        if above > 1e-6:
+            return k
+    return 0
+
+
 def _cut(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -138,7 +152,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, p
         pairs.join(texts.select(F.col("node").alias("a"), F.struct("*").alias("ta")), "a")
         .join(texts.select(F.col("node").alias("b"), F.struct("*").alias("tb")), "b")
         .where(F.least("ta.n_shingles", "tb.n_shingles") * 100 >= F.greatest("ta.n_shingles", "tb.n_shingles") * percent)
-        .where(_differences("ta", "tb") <= MOST_DIFFERENT)
+        .where(_differences("ta", "tb") <= most_different(percent))
     )
     near = _cut(near.select("a", "b", F.col("ta.first_id").alias("ia"), F.col("tb.first_id").alias("ib")))
     ids = _cut(near.select(F.explode(F.array("ia", "ib")).alias("_id")).distinct())
@@ -166,23 +180,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), *[F.min(s).alias(s) for s in SIGNATURE])
     )
     keyed = texts.select("node", F.explode(_keys()).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last")
+    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
     members = _cut(keyed.join(shared, "key"))
 
-    links = _cut(_confirmed(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), texts, docs, size, percent))
-    label = lambda groups, node, name: groups.select(F.col("node").alias(node), F.col("label").alias(name))
-    groups = _cut(_groups(links))
-    # What is left under each key: texts that are not in the group of its hub.
-    placed = members.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    placed = placed.join(label(groups, "hub", "hub_label"), "hub", "left").withColumn("apart", F.col("label") != F.coalesce("hub_label", "hub"))
-    placed = _cut(placed.select("key", "node", "hub", "label", "apart"))
-    strays = placed.where("apart").select("key", F.col("node").alias("a"), F.col("label").alias("la"))
-    # A stray was compared with the hub already; two strays meet once.
-    others = placed.where("node <> hub").select("key", F.col("node").alias("b"), F.col("label").alias("lb"), "apart")
-    left = strays.join(others, "key").where("la <> lb and (not apart or a < b)").select("a", "b").distinct()
-    more = _cut(_confirmed(left, texts, docs, size, percent))
-    if not more.isEmpty():
-        groups = _cut(_groups(links.unionByName(more)))
+    links, groups = None, texts.limit(0).select("node", F.col("node").alias("label"))
+    for turn in range(HUB_TURNS + 1):
+        # Each turn draws another hub for each key; texts already in its group are left out.
+        placed = _cut(members.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("hub"), F.col("label").alias("hub_label"))).alias("_h"))
+        placed = placed.join(hubs.select("key", "_h.hub", "_h.hub_label"), "key").withColumn("apart", F.col("label") != F.col("hub_label"))
+        apart = placed.where("apart")
+        if turn < HUB_TURNS:
+            pairs = apart.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        else:
+            # At last all pairs that are still in different groups: those apart from the hub's with all others.
+            strays = apart.select("key", F.col("node").alias("a"), F.col("label").alias("la"))
+            others = placed.select("key", F.col("node").alias("b"), F.col("label").alias("lb"), "apart")
+            pairs = strays.join(others, "key").where("la <> lb and (not apart or a < b)").select("a", "b")
+        found = _confirmed(pairs.distinct(), texts, docs, size, percent)
+        links = _cut(links.unionByName(found) if links else found)
+        groups = _cut(_groups(links))
     return signed.select("doc_id", "node", "n_shingles"), groups
 
 
