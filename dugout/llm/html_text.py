@@ -39,7 +39,8 @@ BESIDE_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
-NEUTRAL, MAIN, ASIDE, NEVER = 0, 1, 2, 3
+#: What the elements around a block say about it, from surely not the article to surely the article.
+NEVER, ASIDE, NEUTRAL, MAIN = 0, 1, 2, 3
 
 
 def _place(tag: str, attributes: dict[str, str], around: int) -> int:
@@ -127,16 +128,20 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 #: Labelled blocks, made up to train the tree: words, link share, words and link share of the block before,
-#: the same of the one after, surroundings (neutral 0, main 1, aside 2, never 3), and whether it belongs to the article.
+#: the same of the one after, surroundings (0 to 3 as above), and whether it belongs to the article.
 LABELLED = (
-    (120, 0.0, 80, 0.0, 60, 0.0, 1, 1), (45, 0.1, 0, 0.0, 90, 0.0, 1, 1), (6, 0.0, 3, 1.0, 70, 0.0, 1, 1), (1, 0.0, 50, 0.0, 50, 0.0, 1, 1),
-    (2, 0.0, 2, 0.0, 3, 0.0, 1, 1), (3, 1.0, 40, 0.0, 35, 0.0, 1, 1), (1, 0.0, 1, 1.0, 9, 0.0, 1, 1), (25, 0.6, 30, 0.0, 4, 0.0, 1, 1),
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (2, 1.0, 1, 1.0, 2, 1.0, 0, 0), (4, 1.0, 3, 1.0, 60, 0.0, 0, 0), (3, 0.5, 2, 1.0, 4, 1.0, 0, 0),
-    (80, 0.0, 5, 0.0, 90, 0.0, 0, 1), (35, 0.1, 40, 0.0, 3, 0.0, 0, 1), (22, 0.0, 2, 1.0, 30, 0.1, 0, 1), (60, 0.2, 1, 1.0, 1, 1.0, 0, 1),
-    (5, 0.0, 45, 0.0, 50, 0.0, 0, 1), (7, 0.0, 60, 0.1, 25, 0.0, 0, 1), (8, 0.0, 2, 1.0, 3, 1.0, 0, 0), (5, 0.0, 0, 0.0, 1, 1.0, 0, 0),
-    (30, 0.8, 2, 1.0, 3, 1.0, 0, 0), (18, 0.9, 20, 0.9, 22, 0.8, 0, 0), (6, 0.0, 3, 0.5, 0, 0.0, 0, 0), (40, 0.7, 35, 0.0, 2, 1.0, 0, 0),
-    (90, 0.0, 60, 0.0, 70, 0.0, 2, 0), (8, 0.0, 5, 1.0, 90, 0.0, 2, 0), (25, 0.1, 30, 0.0, 40, 0.0, 2, 0), (1, 1.0, 1, 1.0, 1, 1.0, 2, 0),
-    (70, 0.0, 50, 0.0, 60, 0.0, 3, 0), (12, 0.0, 80, 0.0, 4, 0.0, 3, 0), (3, 1.0, 2, 1.0, 50, 0.0, 3, 0), (30, 0.0, 1, 0.0, 20, 0.0, 3, 0),
+    (120, 0.0, 80, 0.0, 60, 0.0, 3, 1), (45, 0.1, 0, 0.0, 90, 0.0, 3, 1), (6, 0.0, 3, 1.0, 70, 0.0, 3, 1), (1, 0.0, 50, 0.0, 50, 0.0, 3, 1),
+    (2, 0.0, 2, 0.0, 3, 0.0, 3, 1), (3, 1.0, 40, 0.0, 35, 0.0, 3, 1), (1, 0.0, 1, 1.0, 9, 0.0, 3, 1), (25, 0.6, 30, 0.0, 4, 0.0, 3, 1),
+    (3, 0.0, 8, 0.0, 4, 0.2, 3, 1), (4, 0.2, 3, 0.0, 2, 0.0, 3, 1), (2, 1.0, 2, 1.0, 2, 1.0, 3, 1), (9, 0.0, 5, 1.0, 3, 1.0, 3, 1),
+    (5, 0.0, 0, 0.0, 0, 0.0, 3, 1), (7, 0.5, 1, 1.0, 0, 0.0, 3, 1), (15, 0.0, 4, 0.0, 2, 1.0, 3, 1), (8, 0.9, 20, 0.8, 25, 0.9, 3, 1),
+    (1, 1.0, 1, 1.0, 1, 1.0, 2, 0), (2, 1.0, 1, 1.0, 2, 1.0, 2, 0), (4, 1.0, 3, 1.0, 60, 0.0, 2, 0), (3, 0.5, 2, 1.0, 4, 1.0, 2, 0),
+    (80, 0.0, 5, 0.0, 90, 0.0, 2, 1), (35, 0.1, 40, 0.0, 3, 0.0, 2, 1), (22, 0.0, 2, 1.0, 30, 0.1, 2, 1), (60, 0.2, 1, 1.0, 1, 1.0, 2, 1),
+    (5, 0.0, 45, 0.0, 50, 0.0, 2, 1), (7, 0.0, 60, 0.1, 25, 0.0, 2, 1), (8, 0.0, 2, 1.0, 3, 1.0, 2, 0), (5, 0.0, 0, 0.0, 1, 1.0, 2, 0),
+    (30, 0.8, 2, 1.0, 3, 1.0, 2, 0), (18, 0.9, 20, 0.9, 22, 0.8, 2, 0), (6, 0.0, 3, 0.5, 0, 0.0, 2, 0), (40, 0.7, 35, 0.0, 2, 1.0, 2, 0),
+    (90, 0.0, 60, 0.0, 70, 0.0, 1, 0), (8, 0.0, 5, 1.0, 90, 0.0, 1, 0), (25, 0.1, 30, 0.0, 40, 0.0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0),
+    (50, 0.2, 2, 0.0, 3, 0.0, 1, 0), (12, 0.0, 70, 0.0, 80, 0.0, 1, 0), (4, 0.0, 60, 0.0, 50, 0.0, 1, 0), (33, 0.0, 90, 0.1, 10, 0.0, 1, 0),
+    (70, 0.0, 50, 0.0, 60, 0.0, 0, 0), (12, 0.0, 80, 0.0, 4, 0.0, 0, 0), (3, 1.0, 2, 1.0, 50, 0.0, 0, 0), (30, 0.0, 1, 0.0, 20, 0.0, 0, 0),
+    (6, 0.0, 55, 0.0, 45, 0.0, 0, 0), (95, 0.1, 3, 1.0, 2, 0.0, 0, 0), (22, 0.0, 40, 0.0, 60, 0.0, 0, 0), (5, 0.0, 30, 0.0, 70, 0.0, 0, 0),
 )
 
 

@@ -221,14 +221,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, that with the smallest ``doc_id``.
+    """``docs`` with one row of each group of near duplicates, that with the smallest ``doc_id``
+    (null last).
 
     Rows are told apart by id and text, so repeated ids with different texts
     are judged each; of fully repeated rows, one stays.  Columns stay as they
     are.
     """
     # Exactly equal (id, text) rows share this identity, and the smallest id comes first.
-    identity = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    identity = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     found = _cut(near_duplicates(docs.select(identity.alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("_id"), "kept"))
     rest = docs.withColumn("_own", identity).join(_limited(found.where("not kept").select("_id").distinct()), F.col("_own") == F.col("_id"), "left_anti")
     repeated = _cut(found.where("kept").groupBy("_id").count().where("count > 1").select("_id"))
