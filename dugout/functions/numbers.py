@@ -19,13 +19,13 @@ def _col(c: Column | str) -> Column:
 def parse_decimal_int(text: Column | str) -> Column:
     """Text of decimal digits to bigint; anything else (signs, spaces, '2.0') is null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_signed_int(text: Column | str) -> Column:
     """Text of an optionally signed decimal integer to bigint, else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def out_of_range(value: Column | str, low: int, high: int) -> Column:

@@ -18,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_to_root(parents: DataFrame, node: str = "node", parent: str = "parent", max_rounds: int = 64) -> DataFrame:
+def follow_to_root(parents: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
     """Follow each node's parent link to the top of its chain.
 
     ``parents`` holds one row per node with a nullable parent.  A chain ends
@@ -52,7 +52,7 @@ def follow_to_root(parents: DataFrame, node: str = "node", parent: str = "parent
         )
     )
     resolved = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         lookup = state.select(
             F.col("node").alias("l_node"),
             F.col("cur").alias("l_cur"),
@@ -116,7 +116,7 @@ def _labels(edges: DataFrame) -> DataFrame:
     return both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).withColumnRenamed("src", "node")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node on an edge with the smallest node of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
@@ -125,7 +125,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     partially aggregated rather than gathered.  Returns ``node, component``.
     """
     current = _cut(_normalised(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))))
-    for _ in range(max_rounds):
+    while True:
         current = _cut(_small_star(_large_star(current)))
         labels = _labels(current)
         a = labels.select(F.col("node").alias("src"), F.col("label").alias("la"))

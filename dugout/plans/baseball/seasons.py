@@ -98,26 +98,35 @@ CALENDAR_MEASURES = {
 }
 ANOMALY_Z = 3.5
 MAD_TO_SIGMA = 1.4826
+#: Values that a peer group needs before it is compared with.
+MIN_PEERS = 5
 
 
 def calendar_anomalies(seasons: DataFrame, era_years: int = 10, z: float = ANOMALY_Z) -> DataFrame:
     """League-seasons whose calendar measures sit far from similar league-seasons.
 
     "Similar" means the same sport in the same era (``era_years``-year
-    buckets).  Each measure is scored by a robust z-score: distance from the
-    group median over 1.4826 x the median absolute deviation, with medians
-    from ``percentile_approx`` (one mergeable pass per group).  Groups whose
-    deviation is zero flag any value away from the median.  Returns one row per
-    flagged (league-season, measure).
+    buckets).  Where that leaves fewer than ``MIN_PEERS`` values, the sport's
+    other eras count too, and then all sports.  Each measure is scored by a
+    robust z-score: distance from the group median over 1.4826 x the median
+    absolute deviation, with medians from ``percentile_approx`` (one mergeable
+    pass per group).  Groups whose deviation is zero flag any value away from
+    the median.  Returns one row per flagged (league-season, measure).
     """
     cells = F.array(
         *[F.struct(F.lit(name).alias("measure"), expr().cast("double").alias("value")) for name, expr in CALENDAR_MEASURES.items()]
     )
+    era = F.coalesce(F.floor(F.col("season") / era_years), F.lit(-1))
+    sport = F.coalesce(F.col("sport_id").cast("string"), F.lit("none"))
+    # The peer groups of a row, narrowest first.
+    groups = F.array(*map(lambda g: F.concat_ws("/", *g), ([sport, era], [sport], [F.lit("all")])))
     long = (
-        seasons.select("league_id", "season", "sport_id", (F.floor(F.col("season") / era_years) * era_years).alias("era"), F.inline(cells))
+        seasons.select("league_id", "season", "sport_id", groups.alias("groups"), F.inline(cells))
         .where(F.col("value").isNotNull())
+        .select("*", F.posexplode("groups").alias("width", "peer_group"))
+        .drop("groups")
     )
-    group = ["sport_id", "era", "measure"]
+    group = ["peer_group", "measure"]
     medians = long.groupBy(*group).agg(
         F.percentile_approx("value", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("peers")
     )
@@ -129,9 +138,10 @@ def calendar_anomalies(seasons: DataFrame, era_years: int = 10, z: float = ANOMA
             F.col("abs_dev") > 0, F.lit(float("inf"))
         ).otherwise(F.lit(0.0)),
     )
-    return scored.where((F.col("robust_z") > z) & (F.col("peers") >= 5)).select(
-        "league_id", "season", "sport_id", "measure", "value", "median", "mad", "robust_z", "peers"
-    )
+    result = ["value", "median", "mad", "robust_z", "peers"]
+    narrowest = F.min_by(F.struct(*result), F.struct(F.col("peers") < MIN_PEERS, F.when(F.col("peers") < MIN_PEERS, -F.col("width")).otherwise(F.col("width"))))
+    judged = scored.groupBy("league_id", "season", "sport_id", "measure").agg(narrowest.alias("_r"))
+    return judged.select("league_id", "season", "sport_id", "measure", "_r.*").where(F.col("robust_z") > z)
 
 
 def season_calendar_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -328,40 +328,33 @@ LINEAGE_EVIDENCE = (
 )
 
 
-def franchise_links(raw_teams: DataFrame, max_gap: int = 1) -> DataFrame:
+def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     """Successor links between team ids that continue one franchise.
 
     A team id whose snapshots end in season s is linked to an id whose
     snapshots start within ``max_gap`` seasons after s, when they share a
     venue, a nickname in the same league, or a parent organisation (last row
-    of the old id against first row of the new one), and that attribute block
-    holds exactly one ending and one starting id.  Candidates come from
-    grouped counts and 1:1 equi-joins, never from all pairs; each old id keeps
+    of the old id against first row of the new one).  Where several ids end or
+    start in one attribute block, the one with most seasons stands for it, so
+    candidates are 1:1 equi-joins, never all pairs; each old id keeps
     its best-supported successor and each new id its best-supported
     predecessor, and only mutual choices become links.  Returns
     ``from_team_id, to_team_id, season, evidence, franchise_id`` where the
     franchise id is the smallest team id of the linked chain.
     """
-    spans = raw_teams.groupBy("id").agg(F.min("season").alias("first"), F.max("season").alias("last"))
+    spans = raw_teams.groupBy("id").agg(F.min("season").alias("first"), F.max("season").alias("last"), F.count_distinct("season").alias("seasons"))
     rows = raw_teams.join(spans, "id")
     cols = sorted({c for _, cs in LINEAGE_EVIDENCE for c in cs})
-    ends = rows.where(F.col("season") == F.col("last")).groupBy("id", "last").agg(*[F.min(c).alias(c) for c in cols])
-    starts = rows.where(F.col("season") == F.col("first")).groupBy("id", "first").agg(*[F.min(c).alias(c) for c in cols])
+    ends = rows.where(F.col("season") == F.col("last")).groupBy("id", "last", "seasons").agg(F.min(F.struct(*cols)).alias("_row")).select("id", "last", "seasons", "_row.*")
+    starts = rows.where(F.col("season") == F.col("first")).groupBy("id", "first", "seasons").agg(F.min(F.struct(*cols)).alias("_row")).select("id", "first", "seasons", "_row.*")
     candidates = []
     for name, keys in LINEAGE_EVIDENCE:
         for gap in range(1, max_gap + 1):
             block = ["season", *keys]
-            a = ends.select(F.col("id").alias("from_team_id"), (F.col("last") + gap).alias("season"), *keys)
-            b = starts.select(F.col("id").alias("to_team_id"), F.col("first").alias("season"), *keys)
-            # Evidence counts only where it is unambiguous: one id ends and one
-            # id starts in the block, so no block ever pairs many with many.
-            lone_a = a.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), F.min("from_team_id").alias("from_team_id"))
-            lone_b = b.groupBy(*block).agg(F.count(F.lit(1)).alias("_m"), F.min("to_team_id").alias("to_team_id"))
-            joined = (
-                lone_a.where(F.col("_n") == 1)
-                .join(lone_b.where(F.col("_m") == 1), block)
-                .where(F.col("from_team_id") != F.col("to_team_id"))
-            )
+            a = ends.select(F.col("id").alias("from_team_id"), (F.col("last") + gap).alias("season"), "seasons", *keys)
+            b = starts.select(F.col("id").alias("to_team_id"), F.col("first").alias("season"), "seasons", *keys)
+            best = lambda ids, name: ids.groupBy(*block).agg(F.min_by(name, F.struct(-F.col("seasons"), F.col(name))).alias(name))
+            joined = best(a, "from_team_id").join(best(b, "to_team_id"), block).where(F.col("from_team_id") != F.col("to_team_id"))
             candidates.append(joined.select("from_team_id", "to_team_id", "season", F.lit(name).alias("evidence")))
     pairs = candidates[0]
     for more in candidates[1:]:

@@ -39,14 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job outputs.
 
     The cluster names it in ``spark.checkpoint.dir``.  Where the session sets
-    none, a ``dugout`` folder under the SQL warehouse (shared storage on a
-    cluster) is used and registered as the checkpoint folder.
+    none, a local session uses a ``dugout`` folder under the SQL warehouse and
+    registers it as the checkpoint folder; on a cluster that is an error,
+    because the warehouse may be one machine's disk.
     """
     named = checkpoint_dir(spark)
     if named:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(named)
         return named.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     folder = os.path.join(warehouse, "dugout-work") if "://" not in warehouse else warehouse.rstrip("/") + "/dugout-work"
     spark.sparkContext.setCheckpointDir(folder)

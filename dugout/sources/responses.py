@@ -4,6 +4,8 @@ A response table holds one row per HTTP response landed:
 ``response_id, dataset, endpoint, season, sport_id, page_offset, status,
 fetched_at, body``.  A response is *accepted* when its status is 200 and its
 body is a JSON object whose ``endpoint`` key holds an array (possibly empty).
+White space around the object is allowed; any other text is not.  An object
+that repeats a key is malformed, since readers disagree on which value counts.
 Every other response gets exactly one rejection reason.
 
 Bodies are parsed once into Spark's VARIANT type; records stay VARIANT values
@@ -50,10 +52,12 @@ def spread(responses: DataFrame) -> DataFrame:
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and ``records`` (array<variant>)."""
     responses = spread(responses)
-    # Only a JSON object casts to a map; the closing-brace check rejects trailing text.
-    parsed = F.try_parse_json(F.col("body"))
-    is_object = F.rtrim(F.col("body")).endswith("}")
-    df = responses.withColumn("_members", F.when(is_object, parsed.try_cast("map<string,variant>")))
+    # The parser stops at the end of the first value.  Inside a wrapper, text after the body either breaks
+    # the wrapper or hides its last member, so only a whole body that is one JSON value gets through.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}')))
+    whole = F.try_variant_get(wrapped, "$.whole", "boolean")
+    # Only a JSON object casts to a map.
+    df = responses.withColumn("_members", F.when(whole, F.try_variant_get(wrapped, "$.body", "map<string,variant>")))
     # The endpoint differs per row, so the key lookups take it as a column.
     has_key = F.expr("map_contains_key(_members, endpoint)")
     records = F.expr("try_cast(element_at(_members, endpoint) AS array<variant>)")
@@ -94,7 +98,9 @@ def _pick_per_key(acc: DataFrame, earliest: bool) -> DataFrame:
     """
     order = F.struct("fetched_at", "response_id")
     pick = F.min(order) if earliest else F.max(order)
-    narrow = acc.select(*REQUEST_KEY, "fetched_at", "response_id")
+    # Both uses of the narrow rows read this copy instead of parsing every body again.
+    shared_dir(acc.sparkSession)
+    narrow = acc.select(*REQUEST_KEY, "fetched_at", "response_id").checkpoint(eager=True)
     winners = narrow.groupBy(*REQUEST_KEY).agg(pick.alias("w")).select(F.col("w.response_id").alias("response_id"))
     losers = narrow.select("response_id").join(winners, "response_id", "left_anti")
     return acc.join(losers, "response_id", "left_anti")
@@ -234,7 +240,7 @@ def body_size_quantiles(responses: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def schema_drift(responses: DataFrame, max_depth: int = 8) -> DataFrame:
+def schema_drift(responses: DataFrame) -> DataFrame:
     """Per (dataset, flattened field): records, season range and JSON kinds.
 
     Nested objects flatten to dotted paths and arrays are leaves.  An
@@ -244,7 +250,7 @@ def schema_drift(responses: DataFrame, max_depth: int = 8) -> DataFrame:
     """
     elements = explode_records(accepted(responses), keep=("dataset", "season")).select(
         "dataset",
-        F.coalesce(parse_signed_int(json_text("record", "season")).cast("int"), F.col("season")).alias("season"),
+        F.coalesce(parse_signed_int(json_text("record", "season")).try_cast("int"), F.col("season")).alias("season"),
         "record",
     )
     level = (
@@ -254,7 +260,7 @@ def schema_drift(responses: DataFrame, max_depth: int = 8) -> DataFrame:
     )
     shared_dir(responses.sparkSession)
     leaves = []
-    for _ in range(max_depth):
+    while True:
         # Each level is written to the checkpoint folder once; its leaves and
         # the objects expanded into the next level both read it.
         level = level.checkpoint(eager=True)
