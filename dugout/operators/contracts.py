@@ -28,6 +28,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dugout.session import shared_dir
+
 from dugout.functions.links import link_matches
 from dugout.functions.numbers import I32_MAX, I32_MIN, U32_MAX, out_of_range
 
@@ -192,8 +194,13 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
 
 
 def flag(df: DataFrame, contract: Contract) -> DataFrame:
-    """Add ``failed_rules`` (array of rule names, empty when the row passes)."""
-    flagged = df
+    """Add ``failed_rules`` (array of rule names, empty when the row passes).
+
+    The table is written to the checkpoint folder first: every key check reads
+    it again, and would otherwise build it again.
+    """
+    shared_dir(df.sparkSession)
+    df = flagged = df.checkpoint(eager=True)
     names: list[tuple[str, Column]] = list(row_checks(df, contract))
     for i, (rule, cols, ignore_nulls) in enumerate(group_checks(contract)):
         marker = f"_rep{i}"

@@ -147,6 +147,38 @@ def curate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return curate_all(load_raw(spark, folder), fresh_location(spark, "curated"))
 
 
+def season_directory(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per team season with the names behind its ids and its league's season dates.
+
+    ``tables`` are the curated tables by name.  Each lookup has one row per
+    key, so no team season is lost or doubled; what finds no row is null.  A
+    parent's name is that of the same season, where its rows agree on one.
+    """
+    seasons = tables["team_seasons"].select("team_id", "season", "league_id", "team_name", "location_name", "sport_id", "division_id", "parent_org_id")
+    one_name = (F.min("team_name") == F.max("team_name")) & (F.count("team_name") == F.count(F.lit(1)))
+    parents = seasons.groupBy(F.col("team_id").alias("parent_org_id"), "season").agg(F.when(one_name, F.min("team_name")).alias("parent_name"))
+    divisions = tables["divisions"].groupBy("division_id").agg(F.min("division_name").alias("division_name"))
+    return (
+        seasons.join(tables["teams"].select("team_id", "is_active"), "team_id", "left")
+        .join(tables["leagues"].select("league_id", "league_name", "league_abbr"), "league_id", "left")
+        .join(tables["sports"].select("sport_id", "sport_name"), "sport_id", "left")
+        .join(divisions, "division_id", "left")
+        .join(parents, ["parent_org_id", "season"], "left")
+        .join(tables["seasons"].select("league_id", "season", "sport_id", "regular_start", "regular_end"), ["league_id", "season", "sport_id"], "left")
+        .select(
+            "team_id", "season", "league_id", "team_name", "location_name", "is_active", "league_name", "league_abbr",
+            "sport_id", "sport_name", "division_id", "division_name", "parent_org_id", "parent_name", "regular_start", "regular_end",
+        )
+    )
+
+
+def team_season_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated team seasons as one flat table, ready for analysis."""
+    target = fresh_location(spark, "curated")
+    curate_all(load_raw(spark, folder), target)
+    return season_directory({name: read_landed(spark, f"{target}/{name}") for name in CURATED_ORDER})
+
+
 def valid_rows(df: DataFrame, contract) -> DataFrame:
     """Conformed rows passing every check of the contract."""
     return conform(flag(df, contract).where(F.size("failed_rules") == 0), contract)
@@ -167,13 +199,18 @@ def sports_without_seasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class UnknownLeagueReferences(IntegrityViolation):
-    """Members reference leagues that are not known."""
+    """Members reference leagues that are not known; the message gives every member's counts."""
+
+    def __init__(self, rows: list):
+        super().__init__("league_id", {r["member"]: r["rejected_rows"] for r in rows if r["rejected_rows"]})
+        members = "; ".join(f"{r['member']}: checked_rows {r['checked_rows']}, rejected_rows {r['rejected_rows']}" for r in rows)
+        self.args = (f"rows reference unknown league_id values ({members})",)
 
 
 def league_members(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """The members whose league must be known, and the known leagues (valid leagues plus -1)."""
     leagues = valid_rows(C.leagues_table(raw["raw_leagues"]), C.LEAGUES)
-    known = with_sentinel(key_set(leagues, "league_id"), "league_id", C.NO_LEAGUE)
+    known = with_sentinel(key_set(leagues, "league_id"), "league_id", C.NO_LEAGUE).checkpoint(eager=True)
     divisions, _ = C.divisions_tables(raw["raw_divisions"], raw["raw_leagues"])
     sports = valid_rows(C.sports_table(raw["raw_sports"]), C.SPORTS)
     seasons = valid_rows(C.seasons_table(raw["raw_seasons"]), C.SEASONS)
@@ -198,7 +235,6 @@ def league_reference_validation(spark: SparkSession, folder: str) -> DataFrame:
     rows = report.collect()
     for r in rows:
         log.warning("league references %s: checked %d, rejected %d", r["member"], r["checked_rows"], r["rejected_rows"])
-    bad = {r["member"]: r["rejected_rows"] for r in rows if r["rejected_rows"]}
-    if bad:
-        raise UnknownLeagueReferences("league_id", bad)
+    if any(r["rejected_rows"] for r in rows):
+        raise UnknownLeagueReferences(rows)
     return spark.createDataFrame(rows, report.schema)

@@ -86,6 +86,25 @@ def season_calendar_summary(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_summary(valid_seasons(read_table(spark, folder, "raw_seasons")))
 
 
+def in_play_by_day(seasons: DataFrame) -> DataFrame:
+    """Per sport and day: leagues and teams whose regular season is under way.
+
+    A league counts once a day even if two of its seasons overlap; the teams
+    of both count.  A season without both dates, or that ends before it
+    starts, has no days.
+    """
+    days = seasons.where("regular_start <= regular_end").select(
+        "sport_id", "league_id", "n_teams", F.explode(F.sequence("regular_start", "regular_end")).alias("day")
+    )
+    leagues = days.groupBy("sport_id", "day", "league_id").agg(F.sum("n_teams").alias("teams"))
+    return leagues.groupBy("sport_id", "day").agg(F.count("league_id").alias("leagues"), F.sum("teams").alias("teams"))
+
+
+def leagues_in_play_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Leagues and teams in their regular season on every calendar day."""
+    return in_play_by_day(valid_seasons(read_table(spark, folder, "raw_seasons")))
+
+
 # Calendar measures compared against similar league-seasons, and the robust
 # z-score above which a value is called unusual.
 CALENDAR_MEASURES = {

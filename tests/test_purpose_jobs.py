@@ -29,16 +29,16 @@ def _team_rows(spark, rows):
     return spark.createDataFrame(rows, "id bigint, season bigint, venue_id bigint, teamName string, league_id bigint, parentOrgId bigint")
 
 
-def test_franchise_links_follow_unambiguous_successions(spark):
+def test_franchise_links_follow_the_best_successions(spark):
     rows = [(1, s, 500, "Owls", 10, None) for s in (1998, 1999, 2000)]
     rows += [(2, s, 500, "Hawks", 10, None) for s in (2001, 2002)]
-    # Two ids end and two start at venue 600 in the same seasons: no venue evidence.
+    # Two ids end and two start at venue 600 in the same seasons: one of each is linked.
     rows += [(3, 2000, 600, "Bats", 11, None), (4, 2000, 600, "Cats", 11, None)]
     rows += [(5, 2001, 600, "Rats", 11, None), (6, 2001, 600, "Dogs", 11, None)]
     # A rename with the same nickname and league, at a new venue.
     rows += [(7, 1990, 700, "Elks", 12, None), (8, 1991, 701, "Elks", 12, None)]
     links = {(r["from_team_id"], r["to_team_id"]): r for r in teams.franchise_links(_team_rows(spark, rows)).collect()}
-    assert set(links) == {(1, 2), (7, 8)}
+    assert set(links) == {(1, 2), (3, 5), (7, 8)}
     assert links[(1, 2)]["franchise_id"] == 1 and links[(1, 2)]["evidence"] == ["venue"]
     assert links[(7, 8)]["evidence"] == ["nickname_league"]
 
