@@ -6,17 +6,18 @@ values differ in at most one value of some chunk, so they agree on one of the
 40 keys that leave one value of a chunk out.  At a similarity of 0.85, the
 chance that a pair shares no key is below one in a million.
 
-Texts under one key are not all compared with each other.  Each is first
-compared with one text of its key, a few times over; then only pairs that are
-still in different groups are.  Links are confirmed on the full sets.  A group of thousands of
-near copies so costs a comparison or a few for each copy.  Exact copies are
-one text from the start.
+Texts under one key are not all joined with each other.  Each is first
+compared with one text of its key, a few times over, which settles most groups
+of copies.  What is still in different groups is compared inside tasks, block
+by block, and only links that join groups leave the task.  Links are confirmed
+on the full sets.  Exact copies are one text from the start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -33,6 +34,8 @@ CHUNKS, LANES, BITS = 8, 5, 12
 SIGNATURE = [f"s{c}" for c in range(CHUNKS)]
 #: How often texts are compared with one other of their key before all pairs left over are.
 HUB_TURNS = 2
+#: Texts, and shingles (each text counts as 1,000 more), of one key that a task compares in one go.
+BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 1 << 21
 #: Id lists up to this length are broadcast; longer ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -142,6 +145,13 @@ def _limited(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of the documents whose id is in ``_id`` of ``ids``."""
+    ids = _cut(ids.distinct())
+    read = docs.select("doc_id", "text").join(_limited(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return _cut(_with_sets(read, size).dropDuplicates(["node"]))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose full sets are similar enough.
 
@@ -155,9 +165,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, p
         .where(_differences("ta", "tb") <= most_different(percent))
     )
     near = _cut(near.select("a", "b", F.col("ta.first_id").alias("ia"), F.col("tb.first_id").alias("ib")))
-    ids = _cut(near.select(F.explode(F.array("ia", "ib")).alias("_id")).distinct())
-    read = docs.select("doc_id", "text").join(_limited(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    sets = _cut(_with_sets(read, size).dropDuplicates(["node"]))
+    sets = _sets_of(near.select(F.explode(F.array("ia", "ib")).alias("_id")), docs, size)
     both = near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b"
     )
@@ -165,6 +173,142 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, p
     return both.where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
+def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``members`` sorted by ``key`` and ``pair``, the two blocks of the key that meet there.
+
+    A key that weighs more than ``limit`` is cut into blocks.  Texts apart from
+    the key's hub meet all blocks, the others only those apart.
+    """
+    sizes = members.groupBy("key").agg(F.sum(F.when(F.col("apart"), weight).otherwise(0)).alias("strays"), F.sum(F.when(F.col("apart"), 0).otherwise(weight)).alias("others"))
+    whole = F.col("strays") + F.col("others") <= limit
+    blocks = [F.when(whole, least).otherwise(F.ceil(F.col(part) / limit)).alias(part) for part, least in (("strays", 1), ("others", 0))]
+    met = members.join(sizes.where("strays > 0").select("key", whole.alias("whole"), *blocks), "key")
+    draw = F.xxhash64("node", F.lit("block"))
+    met = met.withColumn("block", F.when(F.col("apart") | F.col("whole"), F.pmod(draw, "strays")).otherwise(F.col("strays") + F.pmod(draw, F.greatest("others", F.lit(1)))))
+    last = F.when(F.col("apart") | F.col("whole"), F.col("strays") + F.col("others")).otherwise(F.col("strays")) - 1
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    pair = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
+    return met.withColumn("pair", pair).drop("whole", "strays", "others", "other").repartition("key", "pair").sortWithinPartitions("key", "pair")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of each run of rows with equal first two columns; lists become arrays."""
+    rest = None
+    for batch in batches:
+        columns = []
+        for column in batch.columns:
+            if pa.types.is_list(column.type):
+                values, rows = column.values.to_numpy(), np.empty(len(column), object)
+                for i, (a, b) in enumerate(pairwise(column.offsets.to_pylist())):
+                    rows[i] = values[a:b]
+                columns.append(rows)
+            else:
+                columns.append(column.to_numpy(zero_copy_only=False))
+        if rest:
+            columns = [np.concatenate(both) for both in zip(rest, columns, strict=True)]
+        key, pair = columns[:2]
+        starts = [0, *(np.flatnonzero((key[1:] != key[:-1]) | (pair[1:] != pair[:-1])) + 1).tolist()]
+        for a, b in pairwise(starts):
+            yield [c[a:b] for c in columns]
+        rest = [c[starts[-1] :] for c in columns]
+    if rest and len(rest[0]):
+        yield rest
+
+
+class _Cell:
+    """Texts of one key, and which pairs of them are to be compared here."""
+
+    def __init__(self, columns: list[np.ndarray], percent: int, most: int):
+        key, pair, self.node, label, self.apart, self.block, self.counts = columns[:7]
+        self.signatures = np.array(columns[7 : 7 + CHUNKS])
+        self.group = np.unique(label, return_inverse=True)[1]
+        self.percent, self.most = percent, most
+        lane = int(key[0]) >> BITS * LANES
+        self.chunk, self.first_lane = (int(key[0]) >> BITS * lane & (1 << BITS) - 1) // LANES, lane == 0
+        self.one_block = int(pair[0]) >> 32 == int(pair[0]) & (1 << 32) - 1
+
+    def partners(self, i: int) -> np.ndarray:
+        """Texts in other groups that may be similar to text ``i`` and have no earlier key in common with it."""
+        wanted = (self.group != self.group[i]) & (~self.apart | (np.arange(len(self.node)) > i))
+        if not self.one_block:
+            wanted &= self.block != self.block[i]
+        found = np.flatnonzero(wanted)
+        counts = self.counts[found]
+        found = found[np.minimum(counts, self.counts[i]) * 100 >= np.maximum(counts, self.counts[i]) * self.percent]
+        x = self.signatures[:, found] ^ self.signatures[:, i : i + 1]
+        for shift in (6, 3):  # the lower half of each value gathers its upper half
+            x |= x >> shift
+        x |= x >> 1 | x >> 2
+        differ = np.bitwise_count(x & sum(1 << BITS * lane for lane in range(LANES)))
+        here = (differ[: self.chunk] > 1).all(0) & (self.first_lane | (differ[self.chunk] == 1))
+        return found[here & (differ.sum(0) <= self.most)]
+
+
+def _unsettled(percent: int):
+    """A task's work: the texts of each cell that have a partner there, as ``key, node``."""
+
+    most = most_different(percent)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _cells(batches):
+            cell = _Cell(columns, percent, most)
+            open_ = np.zeros(len(cell.node), bool)
+            for i in np.flatnonzero(cell.apart):
+                partners = cell.partners(i)
+                open_[partners] = True
+                open_[i] |= len(partners) > 0
+            if open_.any():
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0][open_]), pa.array(cell.node[open_])], names=["key", "node"])
+
+    return work
+
+
+def _joined(percent: int):
+    """A task's work: links ``a, b`` that join groups of a cell, confirmed on the full sets."""
+
+    most = most_different(percent)
+
+    def links(cell: _Cell, sets: np.ndarray) -> Iterator[tuple[int, int]]:
+        numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        numbered = np.split(numbers, np.cumsum(cell.counts)[:-1])
+        marked = np.zeros(len(numbers), bool)
+        for i in np.flatnonzero(cell.apart):
+            partners = cell.partners(i)
+            if not len(partners):
+                continue
+            marked[numbered[i]] = True
+            counts = cell.counts[partners]
+            shared = np.add.reduceat(marked[np.concatenate([numbered[j] for j in partners])], np.cumsum(counts) - counts, dtype=np.int64)
+            marked[numbered[i]] = False
+            for j in partners[shared * 100 >= (counts + cell.counts[i] - shared) * percent]:
+                if cell.group[j] != cell.group[i]:
+                    cell.group[cell.group == cell.group[j]] = cell.group[i]
+                    yield cell.node[i], cell.node[j]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _cells(batches):
+            if found := list(links(_Cell(columns, percent, most), columns[-1])):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()) for nodes in zip(*found, strict=True)], names=["a", "b"])
+
+    return work
+
+
+def _links_left(placed: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between texts that share a key but are still in different groups; enough of them to join the groups.
+
+    Signatures alone tell which texts are still in question under which key;
+    only for those are the full sets dealt out.
+    """
+    columns = ["key", "pair", "node", "label", "apart", "block", "n_shingles", *SIGNATURE]
+    # A key of two texts is settled: one was the hub that the other was compared with.
+    signed = placed.where("members > 2").select("key", "node", "label", "apart").join(texts.drop("first_id"), "node")
+    unsettled = _dealt(signed, F.lit(1), BLOCK_TEXTS).select(*columns).mapInArrow(_unsettled(percent), "key long, node long")
+    unsettled = _cut(unsettled.distinct())
+    sets = _sets_of(unsettled.select("node").distinct().join(texts, "node").select(F.col("first_id").alias("_id")), docs, size)
+    members = signed.join(unsettled, ["key", "node"]).join(sets, "node")
+    return _dealt(members, F.col("n_shingles") + 1000, BLOCK_SHINGLES).select(*columns, "shingles").mapInArrow(_joined(percent), "a long, b long")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links, "a", "b").select("node", F.col("component").alias("label"))
 
@@ -187,17 +331,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     for turn in range(HUB_TURNS + 1):
         # Each turn draws another hub for each key; texts already in its group are left out.
         placed = _cut(members.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
-        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("hub"), F.col("label").alias("hub_label"))).alias("_h"))
-        placed = placed.join(hubs.select("key", "_h.hub", "_h.hub_label"), "key").withColumn("apart", F.col("label") != F.col("hub_label"))
-        apart = placed.where("apart")
+        hubs = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), F.col("node").alias("hub"), F.col("label").alias("hub_label"))).alias("_h"), F.count(F.lit(1)).alias("members"))
+        placed = placed.join(hubs.select("key", "_h.hub", "_h.hub_label", "members"), "key").withColumn("apart", F.col("label") != F.col("hub_label"))
         if turn < HUB_TURNS:
-            pairs = apart.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+            pairs = placed.where("apart").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+            found = _confirmed(pairs.distinct(), texts, docs, size, percent)
         else:
-            # At last all pairs that are still in different groups: those apart from the hub's with all others.
-            strays = apart.select("key", F.col("node").alias("a"), F.col("label").alias("la"))
-            others = placed.select("key", F.col("node").alias("b"), F.col("label").alias("lb"), "apart")
-            pairs = strays.join(others, "key").where("la <> lb and (not apart or a < b)").select("a", "b")
-        found = _confirmed(pairs.distinct(), texts, docs, size, percent)
+            found = _links_left(placed, texts, docs, size, percent)
         links = _cut(links.unionByName(found) if links else found)
         groups = _cut(_groups(links))
     return signed.select("doc_id", "node", "n_shingles"), groups

@@ -85,3 +85,15 @@ def test_filters_hold_close_neighbours(words):
     home = code.decode(a, vectors.MARGIN)[2]
     rows, found, _ = code.decode(b, vectors.MARGIN)
     assert len(set(rows[found == home[rows]])) >= 2999
+
+
+def test_texts_that_spread_around_one_base_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(texts, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(texts, "BLOCK_SHINGLES", 20_000)
+    base = [f"w{i}" for i in range(80)]
+    rows = [(n, edited(base, 0.002 * (n % 40), n)) for n in range(160)]
+    sets = {i: shingles(t, 3) for i, t in rows}
+    group = components(sets, [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])])
+    found = texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert len(set(group.values())) > 20
+    assert {r.doc_id: r.component_id for r in found} == group
