@@ -173,11 +173,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, p
     return both.where(shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent).select("a", "b")
 
 
-def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+def _dealt(members: DataFrame, weight: Column, limit: int, sets: DataFrame | None = None) -> DataFrame:
     """``members`` sorted by ``key`` and ``pair``, the two blocks of the key that meet there.
 
     A key that weighs more than ``limit`` is cut into blocks.  Texts apart from
     the key's hub meet all blocks, the others only those apart.
+    ``sets`` are added last, so that they are sent under each key only once.
     """
     sizes = members.groupBy("key").agg(F.sum(F.when(F.col("apart"), weight).otherwise(0)).alias("strays"), F.sum(F.when(F.col("apart"), 0).otherwise(weight)).alias("others"))
     whole = F.col("strays") + F.col("others") <= limit
@@ -188,7 +189,8 @@ def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     last = F.when(F.col("apart") | F.col("whole"), F.col("strays") + F.col("others")).otherwise(F.col("strays")) - 1
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     pair = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
-    return met.withColumn("pair", pair).drop("whole", "strays", "others", "other").repartition("key", "pair").sortWithinPartitions("key", "pair")
+    dealt = met.withColumn("pair", pair).drop("whole", "strays", "others", "other")
+    return (dealt.join(sets, "node") if sets else dealt).repartition("key", "pair").sortWithinPartitions("key", "pair")
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -305,8 +307,8 @@ def _links_left(placed: DataFrame, texts: DataFrame, docs: DataFrame, size: int,
     unsettled = _dealt(signed, F.lit(1), BLOCK_TEXTS).select(*columns).mapInArrow(_unsettled(percent), "key long, node long")
     unsettled = _cut(unsettled.distinct())
     sets = _sets_of(unsettled.select("node").distinct().join(texts, "node").select(F.col("first_id").alias("_id")), docs, size)
-    members = signed.join(unsettled, ["key", "node"]).join(sets, "node")
-    return _dealt(members, F.col("n_shingles") + 1000, BLOCK_SHINGLES).select(*columns, "shingles").mapInArrow(_joined(percent), "a long, b long")
+    members = signed.join(unsettled, ["key", "node"])
+    return _dealt(members, F.col("n_shingles") + 1000, BLOCK_SHINGLES, sets).select(*columns, "shingles").mapInArrow(_joined(percent), "a long, b long")
 
 
 def _groups(links: DataFrame) -> DataFrame:
