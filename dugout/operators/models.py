@@ -2,9 +2,10 @@
 
 Each *feature* maps a row to a key.  Training counts labels per (feature,
 key) and keeps the most frequent label (ties: lowest) with its share of the
-key's labelled rows.  Held-out rows then measure each feature's accuracy where
-it applies, and prediction takes, in order of that accuracy, the first
-feature whose key was seen in training.  A *copy* feature predicts a derived
+key's labelled rows.  A part of the training rows, left out of a first count,
+measures each feature's accuracy where it applies, and prediction takes, in
+order of that accuracy, the first feature whose key was seen in training.
+Held-out rows take no part in either; they only measure the finished model.  A *copy* feature predicts a derived
 value directly (e.g. a location spelled inside the team name) and is scored
 the same way.
 
@@ -75,9 +76,10 @@ def _cells(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature],
     gets an ``overall_mode`` cell, so no row is lost when nothing applies.
     """
     specs = []
+    no_key = F.col("_rid").cast("string")  # matches no vote, and spreads over the join's partitions as a null would not
     for f in features:
         if f.copy:
-            key, value = F.lit(None).cast("string"), f.query_key().cast("string")
+            key, value = no_key, f.query_key().cast("string")
         else:
             key, value = f.query_key().cast("string"), F.lit(None).cast("string")
         specs.append(F.struct(F.lit(f.name).alias("feature"), key.alias("key"), value.alias("value"), F.lit(None).cast("double").alias("share")))
@@ -85,13 +87,13 @@ def _cells(model_votes: DataFrame, rows: DataFrame, features: Sequence[Feature],
         specs.append(
             F.struct(
                 F.lit(FALLBACK).alias("feature"),
-                F.lit(None).cast("string").alias("key"),
+                no_key.alias("key"),
                 F.lit(None if fallback[0] is None else str(fallback[0])).cast("string").alias("value"),
                 F.lit(float(fallback[1])).alias("share"),
             )
         )
     ids = rows.withColumn("_rid", F.monotonically_increasing_id())
-    cells = ids.select("_rid", *carry, F.inline(F.array(*specs)))
+    cells = ids.select("_rid", *carry, F.inline(F.array(*specs))).where("key is not null")
     votes = model_votes.select("feature", "key", F.col("label").cast("string").alias("_vote"), F.col("share").alias("_vshare"))
     joined = cells.join(votes, ["feature", "key"], "left")
     return joined.select(
@@ -111,7 +113,10 @@ def fit(
     seed: int = 7,
     inputs: Sequence[str] | None = None,
 ) -> DecisionList:
-    """Train on a random ``1 - holdout`` of labelled rows and order features on the rest.
+    """Train on a random ``1 - holdout`` of labelled rows and measure accuracy on the rest.
+
+    Features are ordered by their accuracy on a further ``holdout`` of the
+    rows, with votes of the remaining ones; then those rows vote as well.
 
     The split is a seeded hash of the whole row: repeatable on recomputation
     without sorting partitions, and exact repeats of a row stay on one side.
@@ -122,8 +127,9 @@ def fit(
     if inputs is not None:
         labelled = labelled.select(*dict.fromkeys([label, *inputs]), bucket.alias("_bucket"))
         bucket = F.col("_bucket")
-    held = bucket < F.lit(int(round(holdout * 10000)))
-    train, test = labelled.where(~held), labelled.where(held)
+    share = int(round(holdout * 10000))
+    test = labelled.where(bucket < share)
+    train = labelled.withColumn("_tuning", bucket < 2 * share).where(bucket >= share)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     votes = fit_votes(train, label, features).persist(StorageLevel.MEMORY_AND_DISK)
     # The overall most frequent label (ties: lowest) and its share, as one aggregate row.
@@ -134,7 +140,7 @@ def fit(
         .collect()[0]
     )
     fallback = (top["b"]["v"], -top["b"]["neg"] / top["n"]) if top["n"] else (None, 0.0)
-    scored = _cells(votes, test, features, [label]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = _cells(fit_votes(train.where("not _tuning"), label, features), train.where("_tuning"), features, [label])
     hit = F.col("value") == F.col(label).cast("string")
     stats = scored.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("h")).collect()
     ranked = sorted(((r["feature"], r["h"] / r["n"]) for r in stats if r["n"]), key=lambda x: (-x[1], x[0]))
@@ -144,7 +150,6 @@ def fit(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("_pred") == F.col(label).cast("string")).alias("h")
     ).collect()[0]
     model.accuracy = hits["h"] / hits["n"] if hits["n"] else None
-    scored.unpersist()
     train.unpersist()
     return model
 

@@ -142,9 +142,9 @@ def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
     return spark.createDataFrame(summary.collect(), summary.schema)
 
 
-def curate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """End-to-end curation of the raw tables in ``folder`` into a new location under the shared folder."""
-    return curate_all(load_raw(spark, folder), fresh_location(spark, "curated"))
+def curate_all_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """End-to-end curation of the raw tables in ``folder`` into ``target``, or else a new shared folder."""
+    return curate_all(load_raw(spark, folder), target or fresh_location(spark, "curated"))
 
 
 def season_directory(tables: dict[str, DataFrame]) -> DataFrame:
@@ -192,9 +192,14 @@ def sports_seasons(raw_sports: DataFrame, raw_seasons: DataFrame) -> tuple[DataF
     return sports_rejected, seasons_rejected
 
 
-def sports_without_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid sports that no valid season references."""
-    lonely, _ = sports_seasons(read_table(spark, folder, "raw_sports"), read_table(spark, folder, "raw_seasons"))
+def sports_without_seasons(spark: SparkSession, folder: str, rejected: str | None = None) -> DataFrame:
+    """Valid sports that no valid season references.
+
+    Valid seasons whose sport is not a valid sport are written to ``rejected``
+    or else to a new location under the shared folder.
+    """
+    lonely, orphans = sports_seasons(read_table(spark, folder, "raw_sports"), read_table(spark, folder, "raw_seasons"))
+    write_once(orphans, rejected or fresh_location(spark, "seasons_without_sport"))
     return lonely.select("sport_id", "sport_code", "sport_name")
 
 

@@ -16,8 +16,13 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
 
 
-def decode_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of every accepted response, repeats kept, with the record id."""
+def decode_responses(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """One row per record of every accepted response, repeats kept, with the record id.
+
+    Responses that are not accepted are written, with the reason, to
+    ``quarantine`` or else to a new location under the shared folder.
+    """
+    write_once(R.rejected(responses(spark, folder)), quarantine or fresh_location(spark, "rejected_responses"))
     return R.decode(responses(spark, folder))
 
 
@@ -61,35 +66,36 @@ def approx_body_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.body_size_quantiles(responses(spark, folder))
 
 
-def _landed(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    location = fresh_location(spark, label)
+def _landed(spark: SparkSession, df: DataFrame, label: str, target: str | None) -> DataFrame:
+    """The complete table at ``target``, written first if there is none; without a target, at a new location."""
+    location = target or fresh_location(spark, label)
     write_once(df, location)
     return read_landed(spark, location)
 
 
-def extract_sports(spark: SparkSession, folder: str) -> DataFrame:
+def extract_sports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land the raw sports table and read it back."""
-    return _landed(spark, raw.extract_sports(responses(spark, folder)), "raw_sports")
+    return _landed(spark, raw.extract_sports(responses(spark, folder)), "raw_sports", target)
 
 
-def extract_leagues(spark: SparkSession, folder: str) -> DataFrame:
+def extract_leagues(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land the raw league listing and read it back."""
-    return _landed(spark, raw.extract_leagues(responses(spark, folder)), "raw_leagues")
+    return _landed(spark, raw.extract_leagues(responses(spark, folder)), "raw_leagues", target)
 
 
-def extract_divisions(spark: SparkSession, folder: str) -> DataFrame:
+def extract_divisions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land raw division snapshots for 1963-2026 and read them back."""
-    return _landed(spark, raw.extract_divisions(responses(spark, folder)), "raw_divisions")
+    return _landed(spark, raw.extract_divisions(responses(spark, folder)), "raw_divisions", target)
 
 
-def extract_seasons(spark: SparkSession, folder: str) -> DataFrame:
+def extract_seasons(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land raw league-season calendars for 1894-2026 and read them back."""
-    return _landed(spark, raw.extract_seasons(responses(spark, folder)), "raw_seasons")
+    return _landed(spark, raw.extract_seasons(responses(spark, folder)), "raw_seasons", target)
 
 
-def extract_teams(spark: SparkSession, folder: str) -> DataFrame:
+def extract_teams(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land raw team snapshots for 1871-2026 and read them back."""
-    return _landed(spark, raw.extract_teams(responses(spark, folder)), "raw_teams")
+    return _landed(spark, raw.extract_teams(responses(spark, folder)), "raw_teams", target)
 
 
 def field_limited_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +127,9 @@ def land_all(responses_df: DataFrame, target: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, written boolean, row_count bigint")
 
 
-def extract_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Land all five raw tables into a new folder under the shared folder."""
-    return land_all(responses(spark, folder), fresh_location(spark, "raw"))
+def extract_all_datasets(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land all five raw tables under ``target``, skipping complete ones; without one, in a new shared folder."""
+    return land_all(responses(spark, folder), target or fresh_location(spark, "raw"))
 
 
 def write_once_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,9 @@ last committed batch.  Sinks are exactly-once without deleting anything:
 
 * the quarantine is a Parquet file sink, whose commit log already is;
 * ``foreachBatch`` sinks write each batch's output once to a folder named by
-  the batch id (a replayed batch finds it complete and skips it), and state
-  that spans batches (keys already decoded, the current-response table, the
-  hourly counts) is a table with one complete version per batch, read from
-  the latest version before the batch.
+  the batch id (a replayed batch finds it complete and skips it).  Keys
+  already decoded and current responses are written as the changes of each
+  batch; the hourly counts, which stay small, as one whole version per batch.
 """
 
 from __future__ import annotations
@@ -98,9 +97,12 @@ def read_rejected(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(f"{sink}/data")
 
 
-def stream_rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed responses through the quarantine and read back the result."""
-    sink = fresh_location(spark, "stream-rejected")
+def stream_rejected_responses(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Stream the landed responses through the quarantine and read back the result.
+
+    A ``sink`` used before resumes after the responses it has seen.
+    """
+    sink = sink or fresh_location(spark, "stream-rejected")
     run_rejected(response_stream(spark, table_path(folder, "api_responses")), sink)
     return read_rejected(spark, sink)
 
@@ -119,17 +121,12 @@ def _decode_batch(sink: str) -> Callable[[DataFrame, int], None]:
         acc = R.accepted(batch)
         key = R.request_key()
         winners = acc.groupBy(key.alias("k")).agg(F.min("response_id").alias("response_id"))
-        seen = _latest_version(spark, keys_root, before=batch_id)
+        seen = read_batches(spark, keys_root, before=batch_id)
         if seen is not None:
             winners = winners.join(seen.select("k"), "k", "left_anti")
-        # The key table is cumulative: version N holds every key decoded up to batch N.
-        decoded = winners.withColumn("batch", F.lit(batch_id))
-        if seen is not None:
-            decoded = seen.unionByName(decoded)
-        write_once(decoded, _batch_location(keys_root, batch_id))
-        chosen = (
-            read_landed(spark, _batch_location(keys_root, batch_id)).where(F.col("batch") == batch_id).select("response_id")
-        )
+        # Each batch writes only the keys that it is the first to decode.
+        write_once(winners, _batch_location(keys_root, batch_id))
+        chosen = read_landed(spark, _batch_location(keys_root, batch_id)).select("response_id")
         records = R.explode_records(acc.join(chosen, "response_id", "left_semi"), keep=("response_id", "dataset", "season"))
         out = records.select(
             "response_id",
@@ -155,9 +152,12 @@ def read_decoded(spark: SparkSession, sink: str) -> DataFrame:
     return records
 
 
-def stream_decode_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed responses through the once-per-key decoder and read back the records."""
-    sink = fresh_location(spark, "stream-decode")
+def stream_decode_responses(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Stream the landed responses through the once-per-key decoder and read back the records.
+
+    A ``sink`` used before resumes after the responses it has seen.
+    """
+    sink = sink or fresh_location(spark, "stream-decode")
     run_decode(response_stream(spark, table_path(folder, "api_responses")), sink)
     return read_decoded(spark, sink)
 
@@ -174,27 +174,32 @@ def _upsert_batch(sink: str) -> Callable[[DataFrame, int], None]:
         if is_complete(spark, _batch_location(root, batch_id)):
             return
         incoming = R.accepted(batch).select(*R.REQUEST_KEY, "response_id", "fetched_at")
-        current = _latest_version(spark, root, before=batch_id)
-        if current is None:
-            current = spark.createDataFrame([], CURRENT_SCHEMA)
-        write_once(R.upsert_current(current, incoming), _batch_location(root, batch_id))
+        nothing = spark.createDataFrame([], CURRENT_SCHEMA)
+        write_once(R.upsert_current(nothing, incoming), _batch_location(root, batch_id))
 
     return write
 
 
 def run_current(stream: DataFrame, sink: str) -> None:
-    """Maintain the current accepted response per request key as versions under ``<sink>/current``."""
+    """Write each batch's current accepted response per request key under ``<sink>/current``.
+
+    A batch reads no earlier state; reading merges the batches by request key.
+    """
     _run(stream, sink, _upsert_batch(sink))
 
 
 def read_current(spark: SparkSession, sink: str) -> DataFrame:
-    current = _latest_version(spark, f"{sink}/current")
-    return current if current is not None else spark.createDataFrame([], CURRENT_SCHEMA)
+    nothing = spark.createDataFrame([], CURRENT_SCHEMA)
+    changes = read_batches(spark, f"{sink}/current")
+    return nothing if changes is None else R.upsert_current(nothing, changes)
+
 
+def stream_latest_response_per_request(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Stream the landed responses into the current-response table and read its final state.
 
-def stream_latest_response_per_request(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed responses into the current-response table and read its final state."""
-    sink = fresh_location(spark, "stream-current")
+    A ``sink`` used before resumes after the responses it has seen.
+    """
+    sink = sink or fresh_location(spark, "stream-current")
     run_current(response_stream(spark, table_path(folder, "api_responses")), sink)
     return read_current(spark, sink)
 
@@ -232,8 +237,11 @@ def read_hourly_status(spark: SparkSession, sink: str) -> DataFrame:
     return counts if counts is not None else spark.createDataFrame([], "window_start timestamp_ntz, status int, responses bigint")
 
 
-def stream_fetch_status_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed responses into hourly status counts and read the final counts."""
-    sink = fresh_location(spark, "stream-hourly")
+def stream_fetch_status_by_hour(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Stream the landed responses into hourly status counts and read the final counts.
+
+    A ``sink`` used before resumes after the responses it has seen.
+    """
+    sink = sink or fresh_location(spark, "stream-hourly")
     run_hourly_status(response_stream(spark, table_path(folder, "api_responses")), sink)
     return read_hourly_status(spark, sink)

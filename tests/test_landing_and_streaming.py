@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dugout.plans.baseball import landing
 from dugout.plans.baseball.landing import land_all
 from dugout.sources import responses as R
 from dugout.sources.landing import is_complete, read_landed, write_once
@@ -215,3 +216,23 @@ def test_extract_scope_and_missing_fields(spark):
     assert {r["id"] for r in raw.extract_teams(df, sport_id=7).collect()} == {2}
     assert {r["id"] for r in raw.extract_teams(df, sport_id=-3).collect()} == {1}
     assert {r["season"] for r in raw.extract_teams(df, years=range(1990, 2000)).collect()} == {1995}
+
+
+def test_jobs_given_a_target_resume_there(spark, scratch):
+    folder, more = os.path.join(scratch, "tables"), os.path.join(scratch, "target")
+    _responses(spark).write.parquet(os.path.join(folder, "api_responses.parquet"))
+    first = landing.extract_all_datasets(spark, folder, f"{more}/all").collect()
+    again = landing.extract_all_datasets(spark, folder, f"{more}/all").collect()
+    assert all(r["written"] for r in first) and not any(r["written"] for r in again)
+    landing.extract_teams(spark, folder, f"{more}/teams")
+    landing.extract_teams(spark, folder, f"{more}/teams")
+    assert len([n for n in os.listdir(f"{more}/teams") if n.startswith("attempt-")]) == 1
+
+    seen = S.stream_decode_responses(spark, folder, f"{more}/stream").count()
+    assert seen and S.stream_decode_responses(spark, folder, f"{more}/stream").count() == seen
+
+
+def test_decoding_writes_what_it_rejects(spark, scratch):
+    _responses(spark).write.parquet(os.path.join(scratch, "api_responses.parquet"))
+    assert landing.decode_responses(spark, scratch, f"{scratch}/rejected").count()
+    assert read_landed(spark, f"{scratch}/rejected").count() == R.rejected(_responses(spark)).count() > 0
