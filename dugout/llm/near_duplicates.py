@@ -7,7 +7,7 @@ values differ in at most one value of some chunk, so they agree on one of the
 chance that a pair shares no key is below one in a million.
 
 Texts under one key are not all joined with each other.  Each is first
-compared with one text of its key, a few times over, which settles most groups
+compared with one text of its key, the hub, which settles most groups
 of copies.  What is still in different groups is compared inside tasks, block
 by block, and only links that join groups leave the task.  Links are confirmed
 on the full sets.  Exact copies are one text from the start.
@@ -32,8 +32,9 @@ from dugout.sources.tables import read_table
 
 CHUNKS, LANES, BITS = 8, 5, 12
 SIGNATURE = [f"s{c}" for c in range(CHUNKS)]
-#: How often texts are compared with one other of their key before all pairs left over are.
-HUB_TURNS = 2
+#: How often texts are compared with one other of their key before all pairs left over are.  Each turn costs dozens
+#: of small shuffles; one settles groups of copies.
+HUB_TURNS = 1
 #: Texts, and shingles (each text counts as 1,000 more), of one key that a task compares in one go.
 BLOCK_TEXTS, BLOCK_SHINGLES = 4096, 1 << 21
 #: Id lists up to this length are broadcast; longer ones are joined by shuffle.
