@@ -109,15 +109,56 @@ def test_word_model_and_end_tokens(spark):
     assert len(found) == 5
 
 
-def test_byte_model_is_a_distribution_and_prefers_what_it_has_seen():
-    cells, _ = byte_model.coded([b"the", b"then", b""])
-    seen, counts = np.unique(cells, return_counts=True)
-    table = byte_model.weighted_model(seen, counts * 100)
-    assert np.allclose((10.0 ** table.reshape(-1, 256)[::997]).sum(1), 1, atol=1e-3)
-    score = lambda word: table[byte_model.coded([word])[0]].sum()
+def _weighted_plainly(choices: Counter, path: tuple, byte: int) -> float:
+    """Probability of a byte after the contexts in ``path``, by recursion over the tree of each binary choice."""
+
+    def tree(node: tuple, seen: list) -> tuple[float, float]:
+        ones, zeros = (sum(n for _, bit, n in seen if bit == wanted) for wanted in (1, 0))
+        own, chance = math.gamma(zeros + 0.5) * math.gamma(ones + 0.5) / math.gamma(zeros + ones + 1) / math.pi, (ones + 0.5) / (zeros + ones + 1)
+        if len(node) == len(path):
+            return own, chance
+        depth = len(node) + 1
+        children = {p[:depth]: [s for s in seen if s[0][:depth] == p[:depth]] for p, _, _ in seen}
+        below = math.prod(tree(child, rows)[0] for child, rows in children.items())
+        weight = own / (own + below)
+        following = tree(path[:depth], children.get(path[:depth], []))[1] if node == path[: len(node)] else 0
+        return (own + below) / 2, weight * chance + (1 - weight) * following
+
+    total = 1.0
+    for level in range(8):
+        seen = [(p, b >> 7 - level & 1, n) for (p, b), n in choices.items() if b >> 8 - level == byte >> 8 - level]
+        one = tree((), seen)[1]
+        total *= one if byte >> 7 - level & 1 else 1 - one
+    return total
+
+
+def test_byte_model_equals_plain_recursion_and_prefers_what_it_has_seen():
+    words, counts = [b"the", b"then", b"bathe", b""], np.array([5, 2, 1, 3])
+    beginnings, parents = byte_model.frequent_beginnings(words, counts)
+    cells, starts = byte_model.coded(words, beginnings)
+    table = byte_model.weighted_model(*_counted(cells, np.repeat(counts, np.diff(np.append(starts, len(cells))))), parents)
+    assert np.allclose((10.0 ** table.reshape(-1, 256)[::97]).sum(1), 1, atol=1e-3)
+
+    def steps(word: bytes) -> list:
+        classes = byte_model.CLASS[np.frombuffer(b"   " + word, np.uint8)].tolist()
+        known = lambda i: word[:i] if any(w.startswith(word[:i]) for w in words) else None
+        return [((*classes[i : i + 3][::-1], known(i)), (word + b" ")[i]) for i in range(len(word) + 1)]
+
+    choices = Counter()
+    for word, n in zip(words, counts.tolist(), strict=True):
+        for step in steps(word):
+            choices[step] += n
+    score = lambda word: table[byte_model.coded([word], beginnings)[0]].sum()
+    for word in (b"the", b"then", b"bath", b"xthe", b""):
+        assert math.isclose(score(word), sum(math.log10(_weighted_plainly(choices, *step)) for step in steps(word)), rel_tol=1e-4)
     assert score(b"the") > score(b"teh") and score(b"then") > score(b"xyzq")
 
 
+def _counted(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(cells, return_inverse=True)
+    return found, np.bincount(at, counts)
+
+
 def test_surroundings_decide_before_density():
     random_ = np.random.default_rng(6)
     rows = np.column_stack([random_.integers(1, 200, 500), random_.random(500), random_.integers(0, 200, 500), random_.random(500), random_.integers(0, 200, 500), random_.random(500)])
