@@ -3,9 +3,9 @@
 A text is scanned with one pattern for each kind.  Whatever in it looks
 encoded (percent escapes, Unicode escapes, base64, deflated data inside
 base64) is decoded into a new layer, which is scanned and unwrapped in turn,
-until no new layer appears.  Layers already seen are skipped, so data that
-decodes to itself ends too.  Findings in a layer are mapped back to the place
-in the original text that holds them.
+until no new layer appears.  Each distinct layer is decoded once, so data that
+decodes to itself ends too.  Findings in a layer are mapped back to every place
+in the original text that holds it.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def _plain(escape: str) -> str:
     return bytes.fromhex(escape.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _unescaped(text: str, place: Place) -> tuple[str, Place] | None:
+def _unescaped(text: str) -> tuple[str, Place] | None:
     """The text with all escapes replaced, and where its spans lie; None without escapes."""
     parts, at, from_, to = [], 0, [], []  # piece i starts at at[i] and covers from_[i] to to[i]
     starts, done = [], 0
@@ -83,7 +83,7 @@ def _unescaped(text: str, place: Place) -> tuple[str, Place] | None:
     def back(start: int, end: int) -> tuple[int, int]:
         i, j = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         # Odd pieces are escapes and count whole; even ones are as they were.
-        return place(from_[i] if i % 2 else from_[i] + start - starts[i], to[j] if j % 2 else from_[j] + end - starts[j])
+        return from_[i] if i % 2 else from_[i] + start - starts[i], to[j] if j % 2 else from_[j] + end - starts[j]
 
     return "".join(parts), back
 
@@ -107,6 +107,15 @@ def _unpacked(code: str) -> str | None:
     return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
 
 
+def _inner(layer: str) -> Iterator[tuple[str, Place]]:
+    """Each text that the layer holds in code, and where in the layer its spans lie."""
+    if ("%" in layer or "\\" in layer or "&#" in layer) and (unescaped := _unescaped(layer)):
+        yield unescaped
+    for m in BASE64.finditer(layer):
+        if (inner := _unpacked(m[0])) is not None:
+            yield inner, lambda start, end, whole=m.span(): whole
+
+
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """All spans of the text by start and kind: kind, start, end, and whether it was there in plain.
 
@@ -114,25 +123,27 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
     lies, so the plain ones always stay as they are.
     """
     plain = list(scan(text))
-    deeper: set[tuple[str, int, int]] = set()
-    seen = {text}
-    layers: list[tuple[str, Place]] = [(text, lambda start, end: (start, end))]
+    holders: dict[str, list[tuple[str, Place]]] = {text: []}  # for each layer the ones that hold it, once for each place
+    spans: dict[str, set[tuple[str, int, int]]] = {text: set()}
+    layers, moves = [text], []
     while layers:
-        layer, place = layers.pop()
-        new = []
-        if ("%" in layer or "\\" in layer or "&#" in layer) and (unescaped := _unescaped(layer, place)):
-            new.append(unescaped)
-        for m in BASE64.finditer(layer):
-            if (inner := _unpacked(m[0])) is not None:
-                new.append((inner, lambda start, end, whole=place(*m.span()): whole))
-        for inner, where in new:
-            if inner not in seen:
-                seen.add(inner)
-                layers.append((inner, where))
-                deeper.update((kind, *where(start, end)) for kind, start, end in scan(inner))
+        layer = layers.pop()
+        for inner, place in _inner(layer):
+            if inner not in holders:
+                holders[inner], spans[inner] = [], set(scan(inner))
+                layers.append(inner)
+                moves += [(inner, span) for span in spans[inner]]
+            holders[inner].append((layer, place))
+    while moves:
+        inner, (kind, start, end) = moves.pop()
+        for layer, place in holders[inner]:
+            span = (kind, *place(start, end))
+            if span not in spans[layer]:
+                spans[layer].add(span)
+                moves.append((layer, span))
     taken = {kind: sorted((s, e) for k, s, e in plain if k == kind) for kind in KINDS}
     found = [(*span, True) for span in plain]
-    for kind, start, end in sorted(deeper):
+    for kind, start, end in sorted(spans[text]):
         beside = taken[kind]
         i = bisect_right(beside, (start, float("inf")))
         if (i and beside[i - 1][1] > start) or (i < len(beside) and beside[i][0] < end):

@@ -84,6 +84,14 @@ def test_secrets_in_layers_map_to_the_code_that_holds_them(hidden):
     assert len(found) == 1 and found[0][1] in hidden
 
 
+@pytest.mark.parametrize("pack", [lambda s: s, zlib.compress, lambda s: base64.b64encode(quote(s).encode())])
+def test_each_copy_of_an_encoded_secret_is_found(pack):
+    hidden = base64.b64encode(pack(SECRET.encode())).decode()
+    text = f"first {hidden} then %41 {hidden}, {hidden}"
+    found = [text[start:end] for kind, start, end, _ in secret_scan.find(text) if kind == "assign"]
+    assert found == [hidden] * 3
+
+
 def test_plain_secrets(spark):
     rows = [(1, f"x {SECRET} AKIA{'A1' * 8} {'0' * 15} PassWord: short"), (1, None), (None, "ſecret=abcdefghijklmnop")]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
