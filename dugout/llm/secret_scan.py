@@ -1,8 +1,8 @@
 """Find credentials in texts, also inside encoded layers.
 
 A text is scanned with one pattern for each kind.  Whatever in it looks
-encoded (percent escapes, Unicode escapes, base64, deflated data inside
-base64) is decoded into a new layer, which is scanned and unwrapped in turn,
+encoded (percent escapes, Unicode escapes, base64 in one or more lines, deflated
+data inside base64) is decoded into a new layer, which is scanned and unwrapped in turn,
 until no new layer appears.  Each distinct layer is decoded once, so data that
 decodes to itself ends too.  Findings in a layer are mapped back to every place
 in the original text that holds it.
@@ -14,7 +14,7 @@ import base64
 import binascii
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -32,6 +32,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Escapes that stand for characters one by one.
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Neighbouring lines that may be one run of base64, broken at a fixed width.
+WRAPPED = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: The shortest run, and the shortest full line, that is tried as base64.
+SHORTEST = 16
 
 Place = Callable[[int, int], tuple[int, int]]
 FOUND = "array<struct<kind:string,start:bigint,end:bigint,plain:boolean>>"
@@ -107,6 +112,28 @@ def _unpacked(code: str) -> str | None:
     return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
 
 
+def _wrapped(layer: str) -> Iterator[tuple[int, int]]:
+    """Spans of lines that may be one run: some of one width, with or without the other lines beside them.
+
+    The first line can share its line with a name, and the last can be short;
+    either can also be a word that isn't part of the run.
+    """
+    for m in WRAPPED.finditer(layer):
+        lines = [line.span() for line in LINE.finditer(layer, *m.span())]
+        widths = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            after = first + 1
+            while after < len(lines) and widths[after] == widths[first]:
+                after += 1
+            if widths[first] >= SHORTEST:
+                for i in {max(first - 1, 0), first}:
+                    for j in {after, min(after + 1, len(lines))}:
+                        if j - i > 1:
+                            yield lines[i][0], lines[j - 1][1]
+            first = after
+
+
 def _inner(layer: str) -> Iterator[tuple[str, Place]]:
     """Each text that the layer holds in code, and where in the layer its spans lie."""
     if ("%" in layer or "\\" in layer or "&#" in layer) and (unescaped := _unescaped(layer)):
@@ -114,13 +141,18 @@ def _inner(layer: str) -> Iterator[tuple[str, Place]]:
     for m in BASE64.finditer(layer):
         if (inner := _unpacked(m[0])) is not None:
             yield inner, lambda start, end, whole=m.span(): whole
+    for run in _wrapped(layer):
+        if (inner := _unpacked("".join(layer[slice(*run)].split()))) is not None:
+            yield inner, lambda start, end, whole=run: whole
 
 
 def find(text: str) -> list[tuple[str, int, int, bool]]:
     """All spans of the text by start and kind: kind, start, end, and whether it was there in plain.
 
     A span from a deeper layer is added only where no plain span of its kind
-    lies, so the plain ones always stay as they are.
+    lies, so the plain ones always stay as they are; of a longer one, the parts
+    beside them that hold code are added.  Where deeper spans overlap, the one
+    that starts first and reaches furthest comes first.
     """
     plain = list(scan(text))
     holders: dict[str, list[tuple[str, Place]]] = {text: []}  # for each layer the ones that hold it, once for each place
@@ -143,13 +175,24 @@ def find(text: str) -> list[tuple[str, int, int, bool]]:
                 moves.append((layer, span))
     taken = {kind: sorted((s, e) for k, s, e in plain if k == kind) for kind in KINDS}
     found = [(*span, True) for span in plain]
-    for kind, start, end in sorted(spans[text]):
+    for kind, start, end in sorted(spans[text], key=lambda s: (s[0], s[1], -s[2])):
         beside = taken[kind]
-        i = bisect_right(beside, (start, float("inf")))
-        if (i and beside[i - 1][1] > start) or (i < len(beside) and beside[i][0] < end):
-            continue
-        beside.insert(i, (start, end))
-        found.append((kind, start, end, False))
+        i = max(bisect_right(beside, (start, float("inf"))) - 1, 0)
+        at, free = start, []
+        while i < len(beside) and beside[i][0] < end:
+            if beside[i][1] > start:
+                free.append((at, beside[i][0]))
+                at = beside[i][1]
+            i += 1
+        free.append((at, end))
+        for a, b in free:
+            if (a, b) != (start, end):
+                code = list(LINE.finditer(text, a, b)) if a < b else []
+                if max((len(line[0]) for line in code), default=0) < SHORTEST:
+                    continue
+                a, b = code[0].start(), code[-1].end()
+            insort(beside, (a, b))
+            found.append((kind, a, b, False))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

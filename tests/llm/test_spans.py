@@ -92,6 +92,24 @@ def test_each_copy_of_an_encoded_secret_is_found(pack):
     assert found == [hidden] * 3
 
 
+@pytest.mark.parametrize("pack", [lambda s: s, zlib.compress])
+@pytest.mark.parametrize(("before", "after", "end"), [("mail:\n\n", "\n\nbye", "\n"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END CERTIFICATE-----", "\r\n"), ("see ", "\nthen more", "\n  ")])
+def test_a_secret_in_wrapped_base64_is_found_whole(pack, before, after, end):
+    noise = "".join(hashlib.sha256(bytes([i])).hexdigest().translate(str.maketrans("abcdef", "ghijkl")) for i in range(4))
+    code = base64.b64encode(pack(f"é {noise[:37]} ü {SECRET} {noise} é".encode())).decode()
+    hidden = end.join(re.findall(".{1,76}", code))
+    text = before + hidden + after
+    found = [text[start:stop] for kind, start, stop, _ in secret_scan.find(text) if kind == "assign"]
+    assert len(found) == 1 and hidden in found[0]
+
+
+def test_wrapped_base64_after_a_plain_match_is_found():
+    code = base64.b64encode(f"{'x ' * 40}{SECRET}".encode()).decode()
+    first, rest = code[:76], "\n".join(re.findall(".{1,76}", code[76:]))
+    text = f"secret: {first}\n{rest}\n"
+    assert [text[s:e] for kind, s, e, _ in secret_scan.find(text) if kind == "assign"] == [f"secret: {first}", rest]
+
+
 def test_plain_secrets(spark):
     rows = [(1, f"x {SECRET} AKIA{'A1' * 8} {'0' * 15} PassWord: short"), (1, None), (None, "ſecret=abcdefghijklmnop")]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
