@@ -31,18 +31,35 @@ STRICT = {
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: For each kind, patterns whose matches the trees judge; those of a later one count only beside the accepted ones before.
 WIDE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]{1,63}){1,8}",
-    "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
-    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
-    "phone": r"(?<![0-9])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]{1,63}){1,8}",),
+    "ip": (
+        r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
+        # With one group of zeros left out.
+        r"(?<![0-9A-Za-z:])(?=[0-9A-Fa-f:]{3,39}(?![0-9A-Za-z:]))(?!(?:[0-9A-Fa-f]*:){9})(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?(?![0-9A-Za-z:])",
+    ),
+    "card": (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",),
+    "phone": (
+        r"(?<![0-9])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+        # National numbers: a zero and an area, in pairs or with the rest in one to three groups.
+        r"(?<![0-9])(?:0[1-9](?:[\x20.-][0-9]{2}){4}|\(?0[1-9][0-9]{1,4}(?:\)\x20?|\x20?[\x20/-]\x20?)[0-9]{3,8}(?:[\x20-][0-9]{2,5}){0,2})(?![0-9])",
+        # Any other separated run of 7 to 15 digits.
+        r"(?<![0-9])(?=[0-9(]{1,14}[\x20()./-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])",
+    ),
 }
 #: Texts without any of these have no match of either.
 WORTH_READING = r"[0-9@]|[(\[](?:at|AT)[)\]]"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 BEFORE = 24
-CUES = r"(?i)(?:mail|contact|write|phone|tel|call|fax|mobile|card|visa|pay|host|server|addr)[a-z]*[^a-z0-9]*(?:\w+\W+)?$"
-COUNTER_CUES = r"(?i)(?:order|invoice|isbn|item|part|ref|serial|version|build|id|no)[a-z]*[^a-z0-9]*$"
+#: How a national phone number starts, and how dates, years, decimals and round numbers are written.
+NATIONAL = r"^\(?0[1-9]"
+NUMBER = (
+    r"^(?:[0-3]?[0-9][\x20./-][01]?[0-9][\x20./-](?:1[0-9]|20)[0-9]{2}|(?:1[0-9]|20)[0-9]{2}[\x20./-][01]?[0-9][\x20./-][0-3]?[0-9])(?![0-9])"
+    r"|^(?:1[0-9]|20)[0-9]{2}[\x20/-]{1,2}(?:1[0-9]|20)[0-9]{2}$|^[0-9]+\.[0-9]+$|^[0-9]{1,3}(?:[\x20.][0-9]{3})*[\x20.]000$"
+)
+CUES = r"(?i)(?:mail|contact|write|phone|t[eé]l|call|fax|mobile|m[oó]vil|handy|ruf|llam|appel|card|visa|pay|host|server|addr)[a-z]*[^a-z0-9]*(?:\w+\W+)?$"
+COUNTER_CUES = r"(?i)(?<!\p{L})(?:order|invoice|isbn|item|part|ref|serial|version|build|id|no)[a-z]*[^a-z0-9]*$"
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
@@ -85,7 +102,7 @@ def _valid(kind: str) -> Callable[[Column], Column]:
 
 
 def _features(span: Column, text: Column) -> list[Column]:
-    """Numbers that the trees see: kind, digits, check digit, plus sign, brackets, separators, and cues before it."""
+    """Numbers that the trees see: kind, digits, check digit, plus sign, brackets, separators, cues before it, and whether it is written like a national phone number or another number."""
     value = span["value"]
     before = F.substring(text, F.greatest(span["start"] - BEFORE, F.lit(0)).cast("int") + 1, F.least(span["start"], F.lit(BEFORE)).cast("int"))
     flag = lambda condition: F.coalesce(condition, F.lit(False)).cast("int")
@@ -95,20 +112,33 @@ def _features(span: Column, text: Column) -> list[Column]:
         flag(F.call_function("luhn_check", _digits(value))),
         flag(value.startswith("+")),
         flag(value.contains("(")),
-        F.length(F.regexp_replace(value, "[^\\x20.:-]", "")),
+        F.length(F.regexp_replace(value, "[^\\x20./:-]", "")),
         flag(before.rlike(CUES)),
         flag(before.rlike(COUNTER_CUES)),
+        flag((span["kind"] == "phone") & value.rlike(NATIONAL)),
+        flag((span["kind"] == "phone") & value.rlike(NUMBER)),
     ]
 
 
 #: Examples made up to train the trees: the features in order, then whether such a span is personal data.
 LABELLED = (
-    (0, 0, 0, 0, 1, 0, 0, 0, 1), (0, 0, 0, 0, 1, 2, 1, 0, 1), (0, 2, 0, 0, 1, 1, 0, 0, 1), (0, 0, 0, 0, 0, 3, 1, 0, 1), (0, 4, 0, 0, 1, 4, 0, 1, 1),
-    (1, 20, 0, 0, 0, 7, 0, 0, 1), (1, 14, 0, 0, 0, 7, 1, 0, 1), (1, 9, 1, 0, 0, 7, 0, 0, 1), (1, 8, 0, 0, 0, 7, 0, 1, 0), (1, 12, 0, 0, 0, 7, 0, 1, 0),
-    (2, 16, 1, 0, 0, 0, 0, 0, 1), (2, 16, 1, 0, 0, 3, 0, 0, 1), (2, 15, 1, 0, 0, 0, 1, 0, 1), (2, 13, 1, 0, 0, 0, 0, 0, 1), (2, 19, 1, 0, 0, 0, 0, 0, 1), (2, 16, 1, 0, 0, 3, 1, 0, 1),
-    (2, 16, 0, 0, 0, 0, 0, 0, 0), (2, 16, 0, 0, 0, 3, 0, 0, 0), (2, 13, 0, 0, 0, 0, 0, 1, 0), (2, 14, 0, 0, 0, 0, 0, 0, 0), (2, 16, 0, 0, 0, 0, 1, 0, 0), (2, 19, 0, 0, 0, 0, 0, 1, 0),
-    (3, 11, 0, 1, 1, 3, 0, 0, 1), (3, 11, 1, 1, 1, 3, 0, 0, 1), (3, 12, 0, 1, 0, 3, 0, 0, 1), (3, 10, 0, 0, 1, 2, 0, 0, 1), (3, 10, 1, 0, 1, 2, 0, 0, 1), (3, 10, 0, 0, 0, 2, 1, 0, 1), (3, 11, 0, 0, 0, 3, 1, 0, 1),
-    (3, 10, 0, 0, 0, 2, 0, 0, 0), (3, 10, 1, 0, 0, 2, 0, 0, 0), (3, 10, 0, 0, 0, 2, 0, 1, 0), (3, 11, 0, 0, 0, 3, 0, 1, 0), (3, 12, 0, 0, 0, 3, 0, 0, 0), (3, 13, 0, 0, 0, 3, 0, 0, 0),
+    (0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 1), (0, 0, 0, 0, 1, 2, 1, 0, 0, 0, 1), (0, 2, 0, 0, 1, 1, 0, 0, 0, 0, 1), (0, 0, 0, 0, 0, 3, 1, 0, 0, 0, 1), (0, 4, 0, 0, 1, 4, 0, 1, 0, 0, 1),
+    (1, 20, 0, 0, 0, 7, 0, 0, 0, 0, 1), (1, 14, 0, 0, 0, 7, 1, 0, 0, 0, 1), (1, 9, 1, 0, 0, 7, 0, 0, 0, 0, 1), (1, 8, 0, 0, 0, 7, 0, 1, 0, 0, 0), (1, 12, 0, 0, 0, 7, 0, 1, 0, 0, 0),
+    (2, 16, 1, 0, 0, 0, 0, 0, 0, 0, 1), (2, 16, 1, 0, 0, 3, 0, 0, 0, 0, 1), (2, 15, 1, 0, 0, 0, 1, 0, 0, 0, 1), (2, 13, 1, 0, 0, 0, 0, 0, 0, 0, 1), (2, 19, 1, 0, 0, 0, 0, 0, 0, 0, 1), (2, 16, 1, 0, 0, 3, 1, 0, 0, 0, 1),
+    (2, 16, 0, 0, 0, 0, 0, 0, 0, 0, 0), (2, 16, 0, 0, 0, 3, 0, 0, 0, 0, 0), (2, 13, 0, 0, 0, 0, 0, 1, 0, 0, 0), (2, 14, 0, 0, 0, 0, 0, 0, 0, 0, 0), (2, 16, 0, 0, 0, 0, 1, 0, 0, 0, 0), (2, 19, 0, 0, 0, 0, 0, 1, 0, 0, 0),
+    (3, 11, 0, 1, 1, 3, 0, 0, 0, 0, 1), (3, 11, 1, 1, 1, 3, 0, 0, 0, 0, 1), (3, 12, 0, 1, 0, 3, 0, 0, 0, 0, 1), (3, 10, 0, 0, 1, 2, 0, 0, 0, 0, 1), (3, 10, 1, 0, 1, 2, 0, 0, 0, 0, 1), (3, 10, 0, 0, 0, 2, 1, 0, 0, 0, 1), (3, 11, 0, 0, 0, 3, 1, 0, 0, 0, 1),
+    (3, 10, 0, 0, 0, 2, 0, 0, 0, 0, 0), (3, 10, 1, 0, 0, 2, 0, 0, 0, 0, 0), (3, 10, 0, 0, 0, 2, 0, 1, 0, 0, 0), (3, 11, 0, 0, 0, 3, 0, 1, 0, 0, 0), (3, 12, 0, 0, 0, 3, 0, 0, 0, 0, 0), (3, 13, 0, 0, 0, 3, 0, 0, 0, 0, 0),
+    (1, 5, 0, 0, 0, 3, 0, 0, 0, 0, 1), (1, 6, 1, 0, 0, 3, 1, 0, 0, 0, 1), (1, 3, 0, 0, 0, 2, 0, 0, 0, 0, 1), (1, 3, 0, 0, 0, 2, 0, 1, 0, 0, 1), (1, 5, 0, 0, 0, 3, 0, 1, 0, 0, 1), (1, 7, 0, 0, 0, 3, 0, 1, 0, 0, 1), (1, 8, 1, 0, 0, 4, 0, 1, 0, 0, 1), (1, 12, 0, 0, 0, 6, 0, 0, 0, 0, 1),
+    (1, 0, 0, 0, 0, 2, 0, 0, 0, 0, 0), (1, 0, 0, 0, 0, 2, 1, 0, 0, 0, 0), (1, 0, 0, 0, 0, 2, 0, 1, 0, 0, 0), (1, 1, 0, 0, 0, 2, 0, 0, 0, 0, 0), (1, 0, 0, 0, 0, 3, 0, 0, 0, 0, 0),
+    (3, 10, 0, 0, 0, 4, 0, 0, 1, 0, 1), (3, 10, 1, 0, 0, 4, 1, 0, 1, 0, 1), (3, 10, 0, 0, 0, 4, 0, 1, 1, 0, 0), (3, 10, 0, 0, 0, 1, 0, 0, 1, 0, 1), (3, 10, 1, 0, 0, 1, 1, 0, 1, 0, 1), (3, 10, 0, 0, 0, 1, 0, 1, 1, 0, 0),
+    (3, 11, 0, 0, 0, 2, 0, 0, 1, 0, 1), (3, 11, 1, 0, 0, 2, 1, 0, 1, 0, 1), (3, 11, 0, 0, 0, 2, 0, 1, 1, 0, 0), (3, 11, 0, 0, 0, 1, 0, 0, 1, 0, 1), (3, 11, 1, 0, 0, 1, 1, 0, 1, 0, 1), (3, 11, 0, 0, 0, 1, 0, 1, 1, 0, 0),
+    (3, 9, 0, 0, 0, 2, 0, 0, 1, 0, 1), (3, 9, 1, 0, 0, 2, 1, 0, 1, 0, 1), (3, 9, 0, 0, 0, 2, 0, 1, 1, 0, 0), (3, 8, 0, 0, 0, 1, 0, 0, 1, 0, 1), (3, 8, 1, 0, 0, 1, 1, 0, 1, 0, 1), (3, 8, 0, 0, 0, 1, 0, 1, 1, 0, 0),
+    (3, 12, 0, 0, 0, 3, 0, 0, 1, 0, 1), (3, 12, 1, 0, 0, 3, 1, 0, 1, 0, 1), (3, 12, 0, 0, 0, 3, 0, 1, 1, 0, 0), (3, 10, 0, 0, 1, 1, 0, 0, 1, 0, 1), (3, 7, 0, 0, 0, 1, 1, 0, 0, 0, 1), (3, 7, 0, 0, 0, 1, 0, 0, 0, 0, 0),
+    (3, 7, 1, 0, 0, 1, 0, 1, 0, 0, 0), (3, 9, 0, 0, 0, 2, 1, 0, 0, 0, 1), (3, 9, 0, 0, 0, 2, 0, 0, 0, 0, 0), (3, 9, 1, 0, 0, 2, 0, 1, 0, 0, 0), (3, 9, 0, 0, 0, 3, 1, 0, 0, 0, 1), (3, 9, 0, 0, 0, 3, 0, 0, 0, 0, 0),
+    (3, 9, 1, 0, 0, 3, 0, 1, 0, 0, 0), (3, 8, 0, 0, 0, 3, 1, 0, 0, 0, 1), (3, 8, 0, 0, 0, 3, 0, 0, 0, 0, 0), (3, 8, 1, 0, 0, 3, 0, 1, 0, 0, 0), (3, 10, 0, 0, 0, 4, 1, 0, 0, 0, 1), (3, 10, 0, 0, 0, 4, 0, 0, 0, 0, 0),
+    (3, 10, 1, 0, 0, 4, 0, 1, 0, 0, 0), (3, 12, 0, 0, 0, 3, 1, 0, 0, 0, 1), (3, 12, 0, 0, 0, 3, 0, 0, 0, 0, 0), (3, 12, 1, 0, 0, 3, 0, 1, 0, 0, 0), (3, 8, 0, 0, 0, 2, 0, 0, 0, 1, 0), (3, 8, 0, 0, 0, 2, 1, 0, 0, 1, 0),
+    (3, 8, 0, 0, 0, 2, 0, 0, 1, 1, 0), (3, 8, 0, 0, 0, 2, 1, 0, 1, 1, 0), (3, 8, 0, 0, 0, 1, 0, 0, 0, 1, 0), (3, 8, 0, 0, 0, 1, 1, 0, 0, 1, 0), (3, 10, 0, 0, 0, 3, 0, 0, 1, 1, 0), (3, 10, 0, 0, 0, 3, 1, 0, 1, 1, 0),
+    (3, 7, 0, 0, 0, 2, 0, 0, 0, 1, 0), (3, 7, 0, 0, 0, 2, 1, 0, 0, 1, 0), (3, 9, 0, 0, 0, 1, 0, 0, 0, 1, 0), (3, 9, 0, 0, 0, 1, 1, 0, 0, 1, 0), (3, 7, 0, 0, 1, 1, 0, 0, 0, 0, 0), (3, 9, 0, 0, 1, 3, 0, 0, 0, 0, 0),
 )
 
 
@@ -145,13 +175,18 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     for kind in KINDS:
         worth = F.col("_read") & content.contains({"email": "@", "phone": "+", "ip": "."}.get(kind, ""))
         found[f"_strict_{kind}"] = F.when(worth, F.filter(_spans(content, STRICT[kind], kind), _valid(kind))).otherwise(none)
-        found[f"_wide_{kind}"] = F.when(F.col("_read"), _spans(content, WIDE[kind], kind)).otherwise(none)
+        for i, pattern in enumerate(WIDE[kind]):
+            found[f"_wide_{kind}_{i}"] = F.when(F.col("_read"), _spans(content, pattern, kind)).otherwise(none)
     rows = rows.withColumns(found)
     strict = F.concat(*[F.col(f"_strict_{kind}") for kind in KINDS])
     personal = []
     for kind, limit in zip(KINDS, limits, strict=True):
-        added = F.filter(F.col(f"_wide_{kind}"), lambda s: _apart(s, strict) & (trees.column(_features(s, content)) >= limit))
-        everything = F.array_sort(F.concat(F.col(f"_strict_{kind}"), added), lambda a, b: (a["start"] - b["start"]).cast("int"))
+        rows = rows.withColumn(f"_added_{kind}", none)
+        for i in range(len(WIDE[kind])):
+            taken = F.concat(strict, F.col(f"_added_{kind}"))
+            added = F.filter(F.col(f"_wide_{kind}_{i}"), lambda s: _apart(s, taken) & (trees.column(_features(s, content)) >= limit))
+            rows = rows.withColumn(f"_added_{kind}", F.concat(F.col(f"_added_{kind}"), added))
+        everything = F.array_sort(F.concat(F.col(f"_strict_{kind}"), F.col(f"_added_{kind}")), lambda a, b: (a["start"] - b["start"]).cast("int"))
         personal.append(F.struct(F.col(f"_strict_{kind}").alias("strict"), everything.alias("all")).alias(kind))
     return rows.withColumn("personal", F.struct(*personal)).select("_row.*", "personal")
 

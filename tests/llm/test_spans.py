@@ -58,6 +58,22 @@ def test_redaction_replaces_spans_only(spark):
     assert found == {1: "call [PHONE] [IP] or [PHONE]; +12", 2: "clean text, order 12345", 3: None, 4: "[EMAIL]"}
 
 
+def test_national_numbers_and_short_addresses_are_redacted(spark):
+    texts = {
+        "Siège : 01 42 68 53 00, merci": "Siège : [PHONE], merci",
+        "Büro 030 1234567 oder 0171/2345678": "Büro [PHONE] oder [PHONE]",
+        "office (020) 7946 0958 or 020 7946 0958": "office [PHONE] or [PHONE]",
+        "teléfono 91 234 56 78 y móvil 612 345 678.": "teléfono [PHONE] y móvil [PHONE].",
+        "from 2001:db8::1, fe80::1ff:fe23:4567:890a and node 2a00:1450::": "from [IP], [IP] and node [IP]",
+        "on 01.02.2024, 2024-05-17 and 1999-2004, 1 000 000 of 3.1415926": None,
+        "call from 2024-05-17 on; order 01 42 68 53 00": None,
+        "std::abs, abc::def, a::b, 12:30:45 and 10 20 30 40 50": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [new or old for old, new in texts.items()]
+
+
 def test_trees_tell_examples_apart():
     trees, limits = personal_data.judge()
     for *row, label in personal_data.LABELLED:
