@@ -9,7 +9,7 @@ small table of labelled blocks, keeps the blocks of the article.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from html import unescape
 
@@ -43,22 +43,33 @@ MAIN_WORDS = frozenset("article content entry main post story".split())
 NEVER, ASIDE, NEUTRAL, MAIN = 0, 1, 2, 3
 
 
-def _place(tag: str, attributes: dict[str, str], around: int) -> int:
-    """What an element makes of its content, given what is around it."""
+#: Inside a form, which counts as never unless an article or main text begins in it.
+IN_FORM = -1
+
+
+def _words(attributes: dict[str, str]) -> set[str]:
+    """The words in what an element is named."""
+    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
+    return {*names.split(), *re.split(r"[^a-z]+", names)}
+
+
+def _place(tag: str, attributes: dict[str, str], words: set[str], around: int, wraps: bool) -> int:
+    """What an element makes of its content, given what is around it; one that wraps the page's text isn't beside it."""
     if not attributes and tag not in TELLING:
         return around
-    if around == NEVER or tag in BESIDE or "hidden" in attributes or attributes.get("aria-hidden") == "true":
+    if around == NEVER or (tag in BESIDE and tag != "form") or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return NEVER
     if tag in ("html", "body"):
         return around
-    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
-    words = {*names.split(), *re.split(r"[^a-z]+", names)}
     if words & COMMENT_WORDS or re.search(r"display\s*:\s*none", attributes.get("style", "")):
         return NEVER
     if tag in ("article", "main") or attributes.get("role") == "main":
         return MAIN
-    if words & BESIDE_WORDS or (tag == "header" and around != MAIN):
-        return ASIDE
+    if not wraps:
+        if tag == "form" or around == IN_FORM:
+            return IN_FORM
+        if words & BESIDE_WORDS or (tag == "header" and around != MAIN):
+            return ASIDE
     return MAIN if around == NEUTRAL and words & MAIN_WORDS else around
 
 
@@ -73,12 +84,35 @@ def _attributes(text: str) -> dict[str, str]:
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
     """The blocks of a page in order: text, words, linked words, and what is around.
 
-    Comments and the content of elements without visible text are left out.
-    End tags without a start are ignored and missing ones are implied by the
-    end of an outer element, as browsers do.
+    Where no element says that it is the article, a form or an element named
+    like something beside it can wrap the whole page.  One that holds over half
+    of the words outside links does, and then says nothing about its content.
+    """
+    blocks, _, outer = _parsed(html, lambda element: False)
+    if not outer or any(block[3] == MAIN for block in blocks):
+        return blocks
+    shown, within, _ = _parsed(html, lambda element: True)
+    held = [0] * (len(outer) + 1)  # the last is the page
+    for (_, words, linked, around), element in zip(shown, within, strict=True):
+        if around != NEVER:
+            held[element] += words - linked
+    for element in reversed(range(len(outer))):
+        held[outer[element]] += held[element]
+    return _parsed(html, lambda element: 2 * held[element] > held[-1])[0]
+
+
+def _parsed(html: str, wraps: Callable[[int], bool]) -> tuple[list[tuple[str, int, int, int]], list[int], list[int]]:
+    """The blocks, the innermost form or element named as beside the article around each, and the one around each of those.
+
+    These elements are numbered in order, and -1 is the page; ``wraps`` tells
+    which of them say nothing.  Comments and the content of elements without
+    visible text are left out.  End tags without a start are ignored and missing
+    ones are implied by the end of an outer element, as browsers do.
     """
     found: list[tuple[str, int, int, int]] = []
-    open_: list[tuple[str, int]] = [("", NEUTRAL)]
+    open_: list[tuple[str, int, int]] = [("", NEUTRAL, -1)]
+    within: list[int] = []
+    outer: list[int] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -86,7 +120,8 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            found.append((" ".join(words), len(words), min(linked, len(words)), open_[-1][1]))
+            found.append((" ".join(words), len(words), min(linked, len(words)), max(open_[-1][1], NEVER)))
+            within.append(open_[-1][2])
         parts.clear()
         linked = 0
 
@@ -100,7 +135,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
                 linked += len(data.split())
         if not tag:
             end_block()
-            return found
+            return found, within, outer
         at = tag.end()
         name = (tag[2] or "").lower()
         if name in INLINE:
@@ -117,14 +152,20 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
             end_block()
             if tag[1]:
                 in_link = False
-                if any(name == other for other, _ in open_):
+                if any(name == other for other, _, _ in open_):
                     while open_.pop()[0] != name:
                         pass
             elif name not in VOID:
                 if name in CLOSED_BY_NEXT and open_[-1][0] in CLOSED_BY_NEXT:
                     open_.pop()
-                around = open_[-1][1]
-                open_.append((name, _place(name, _attributes(tag[3]) if tag[3] else {}, around)))
+                _, around, element = open_[-1]
+                attributes = _attributes(tag[3]) if tag[3] else {}
+                names = _words(attributes) if attributes else set()
+                beside = name in ("form", "header") or (name not in ("html", "body") and bool(names & BESIDE_WORDS))
+                if beside:
+                    outer.append(element)
+                    element = len(outer) - 1
+                open_.append((name, _place(name, attributes, names, around, beside and wraps(element)), element))
 
 
 #: Labelled blocks, made up to train the tree: words, link share, words and link share of the block before,

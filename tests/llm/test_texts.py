@@ -173,6 +173,19 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no";<
 <footer>&copy; someone</footer>"""
 
 
+def test_text_in_a_form_or_a_wrapper_named_after_its_sidebar():
+    text = "plain words in a row " * 12
+    side = "<div class='sidebar'><p>" + "more to read elsewhere " * 6 + "</p></div><nav><a href='/'>Home</a></nav>"
+    pages = [
+        f"<body><form id='aspnetForm' action='/'>{side}<article><p>{text}</p><form>Your mail address</form></article></form>",
+        f"<body><form action='/'>{side}<div><p>{text}</p></div></form>",
+        f"<body><div class='layout-sidebar'>{side}<div><p>{text}</p></div></div><div id='comments'><p>{text * 5}</p></div>",
+        f"<body><form><div class='layout-sidebar'>{side}<div class='content'><p>{text}</p></div></div></form>",
+        f"<body>{side}<div><p>{text}</p></div><form><p>{text[:100]}</p></form>",
+    ]
+    assert html_text.main_texts(pages, html_text.block_tree()) == [text.strip()] * len(pages)
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE, "old"), (2, None, "old"), (3, "", "old"), (4, "<p>" + "plain words in a row " * 8, "old"), (5, "a < b <i>c", "old")]
     found = {r.page_id: r.text for r in html_text.with_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
