@@ -52,10 +52,13 @@ def spread(responses: DataFrame) -> DataFrame:
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted) and ``records`` (array<variant>)."""
     responses = spread(responses)
-    # The parser stops at the end of the first value.  Inside a wrapper, text after the body either breaks
-    # the wrapper or hides its last member, so only a whole body that is one JSON value gets through.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}')))
-    whole = F.try_variant_get(wrapped, "$.whole", "boolean")
+    # The parser stops at the end of the first value, so the body is parsed as a member of a wrapper whose
+    # other member is the body's checksum.  Text after the body breaks the wrapper, adds a member to it, or
+    # closes it before a checksum that this text would have to know.
+    seal = F.crc32("body")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"seal":'), seal, F.lit("}")))
+    pair = F.try_variant_get(wrapped, "$", "map<string,variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(wrapped, "$.seal", "bigint") == seal)
     # Only a JSON object casts to a map.
     df = responses.withColumn("_members", F.when(whole, F.try_variant_get(wrapped, "$.body", "map<string,variant>")))
     # The endpoint differs per row, so the key lookups take it as a column.

@@ -20,7 +20,7 @@ def responses(spark, bodies):
 
 def test_white_space_is_allowed_and_other_text_is_not(spark):
     accepted = [BODY, BODY + "\n", BODY + "\r\n", "\t" + BODY + "\t ", '{"teams": []}']
-    refused = [BODY + ' {"x": 1}', BODY + "}", BODY + ",", BODY + " trailing", BODY + ',"whole":true', BODY[:-1], '{"teams": [], "teams": []}', "[1]", ""]
+    refused = [BODY + ' {"x": 1}', BODY + "}", BODY + ",", BODY + " trailing", BODY + ',"x":1', BODY + ',"seal":1', BODY + ',"seal":1} x', BODY[:-1], '{"teams": [], "teams": []}', "[1]", ""]
     found = {r.response_id: r.reason for r in classify(responses(spark, accepted + refused)).collect()}
     assert [found[i] for i in range(len(accepted))] == [None] * len(accepted)
     assert [found[len(accepted) + i] for i in range(len(refused))] == ["malformed"] * len(refused)
