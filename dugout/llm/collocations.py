@@ -33,6 +33,8 @@ RANK_BITS, TILE_BITS = 18, 10
 MAP_BITS = 22
 #: Numbers and word kinds that are counted together before they leave a task.
 CHUNK = 1 << 22
+#: Shares of a language's phrases that are ranked apart at first.
+SHARES = 32
 BREAK = b"\xff"
 BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 #: Codes made from a hash lie above all others.
@@ -261,8 +263,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int
     # Products of counts pass 64 bits; these decimals hold them up to 10**14 words.
     score = F.expr("(CAST(1000 AS DECIMAL(4)) * CAST(a AS DECIMAL(15)) * CAST(n AS DECIMAL(15))) DIV (CAST(l AS DECIMAL(15)) * CAST(r AS DECIMAL(15)))")
     lowest = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best = lambda rows, *keys: rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang", *keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))).where(F.col("rank") <= most)
+    # The best of a language are among the best of its shares, so no task sorts all phrases of a language.
+    ranked = best(best(lowest.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "share"))
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
