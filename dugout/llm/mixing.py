@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dugout.llm import spare_name
 from dugout.session import shared_dir
 from dugout.sources.tables import read_table
 
@@ -142,26 +143,27 @@ def choose_rounding(sizes: DataFrame, balanced: DataFrame, most: int = MOST_COPI
     return chosen.select(*balanced.columns, F.coalesce("best.seed", F.lit(0)).alias("seed"), F.coalesce("best.shift", F.lit(0.0)).alias("shift"))
 
 
-def with_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` with one struct column ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
+def with_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = MOST_COPIES, into: str = "mix") -> DataFrame:
+    """``docs`` with one struct column ``into``: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns pass
-    through (an own column ``mix`` is replaced).  A null text has no words
+    through (an own column ``into`` is replaced).  A null text has no words
     and keeps one copy; repeated rows get the same number of copies each.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = _cut(docs.select("doc_id", "source", size.alias("size")))
     plan = _cut(choose_rounding(sizes, balance(sizes, source_targets(sizes, weights, most), most), most))
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"]).alias("row"), "doc_id", "source", size.alias("size"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"), "doc_id", "source", size.alias("size"))
     joined = _by_source(packed, plan)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(_copies(F.col("shift"), most)).cast("long")
-    return joined.select("row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
+    return joined.select("row.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias(into))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, some not at all; the columns stay."""
-    mixed = with_copies(docs, weights, most).where("mix.copies > 0")
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    mix = spare_name(docs, "mix")
+    mixed = with_copies(docs, weights, most, mix).where(F.col(f"{mix}.copies") > 0)
+    return mixed.withColumn(mix, F.explode(F.array_repeat(F.lit(0), F.col(f"{mix}.copies").cast("int")))).drop(mix)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm import spare_name
 from dugout.operators.graph import connected_components
 from dugout.session import shared_dir
 from dugout.sources.tables import read_table
@@ -374,13 +375,14 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     # Exactly equal (id, text) rows share this identity, and the smallest id comes first.
     identity = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     found = _cut(near_duplicates(docs.select(identity.alias("doc_id"), "text"), size, percent).select(F.col("doc_id").alias("_id"), "kept"))
-    rest = docs.withColumn("_own", identity).join(_limited(found.where("not kept").select("_id").distinct()), F.col("_own") == F.col("_id"), "left_anti")
-    repeated = _cut(found.where("kept").groupBy("_id").count().where("count > 1").select("_id"))
+    own = spare_name(docs, "own")
+    listed = lambda ids: _limited(ids.select(F.col("_id").alias(own)).distinct())
+    rest = docs.withColumn(own, identity).join(listed(found.where("not kept")), own, "left_anti")
+    repeated = _cut(found.where("kept").groupBy("_id").count().where("count > 1"))
     if not repeated.isEmpty():
-        repeated = _limited(repeated)
-        again = rest.join(repeated, F.col("_own") == F.col("_id"), "left_semi").dropDuplicates(["_own"])
-        rest = rest.join(repeated, F.col("_own") == F.col("_id"), "left_anti").unionByName(again)
-    return rest.select(*docs.columns)
+        again = rest.join(listed(repeated), own, "left_semi").dropDuplicates([own])
+        rest = rest.join(listed(repeated), own, "left_anti").unionByName(again)
+    return rest.drop(own)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -29,7 +30,7 @@ from dugout.sources.tables import read_table
 
 #: How byte-level BPE files of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 ID_BYTES = 4
 
 
@@ -45,19 +46,20 @@ def token_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
 
-def make_encoder(vocabulary: dict[str, int], special: set[str]) -> Callable[[str], bytes]:
+def make_encoder(vocabulary: dict[str, int], special: dict[str, int]) -> Callable[[str], bytes]:
     """A function from a text to its token ids as little-endian unsigned 32-bit numbers.
 
-    Strings of special tokens in a text are ordinary text.  Texts are encoded
-    space by space with a bounded cache, since no token reaches over a single
-    space into the next word; a text with other white space beside a space is
-    encoded whole.
+    A special token written out in a text is that token, and what stands
+    before and after it is encoded apart.  Texts are encoded space by space
+    with a bounded cache, since no token reaches over a single space into the
+    next word; a text with other white space beside a space is encoded whole.
     """
     import tiktoken
 
     ranks = token_ranks({t: i for t, i in vocabulary.items() if t not in special})
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     pack = lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    written = re.compile("|".join(sorted(map(re.escape, special), key=len, reverse=True)) or r"(?!)")
     first: dict[str, bytes] = {}
     cache: dict[str, bytes] = {}
 
@@ -69,6 +71,13 @@ def make_encoder(vocabulary: dict[str, int], special: set[str]) -> Callable[[str
         return ids
 
     def encode(text: str) -> bytes:
+        start, parts = 0, []
+        for token in written.finditer(text):
+            parts += [ordinary(text[start : token.start()]), np.array([special[token[0]]], "<u4").tobytes()]
+            start = token.end()
+        return b"".join([*parts, ordinary(text[start:])])
+
+    def ordinary(text: str) -> bytes:
         words = text.split(" ")
         if not words[0] or words[0][-1].isspace():
             return pack(text)
@@ -153,12 +162,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = json.load(file)
-    shipped = docs.sparkSession.sparkContext.broadcast((spec["model"]["vocab"], {t["content"] for t in spec.get("added_tokens", [])}))
+    shipped = docs.sparkSession.sparkContext.broadcast((spec["model"]["vocab"], {t["content"]: t["id"] for t in spec.get("added_tokens", [])}))
     id_type = docs.schema[doc_id].dataType
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shipped)
+        # Made for each task, so that no worker holds its word cache while other jobs need the memory.
+        encode = make_encoder(*shipped.value)
         windows, made = Windows(length), TaskContext.get().partitionId() << 33
         out: list[tuple] = []
 
@@ -197,17 +207,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     return docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("string")).mapInArrow(pack, schema)
 
 
-_ENCODERS: dict[int, Callable[[str], bytes]] = {}
-
-
-def _encoder(shipped) -> Callable[[str], bytes]:
-    """This process's encoder of a broadcast vocabulary; it and its cache serve later tasks too."""
-    key = len(shipped.value[0])
-    if key not in _ENCODERS:
-        _ENCODERS[key] = make_encoder(*shipped.value)
-    return _ENCODERS[key]
-
-
 def _rows(rows: list[tuple], id_type: pa.DataType, with_ids: bool) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [()] * 8
     arrays = [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:7])]

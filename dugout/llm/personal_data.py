@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dugout.llm import spare_name
 from dugout.llm.boosting import Trees, fit
 from dugout.llm.spans import digest, listed
 from dugout.sources.tables import read_table
@@ -160,16 +161,16 @@ def _apart(span: Column, spans: Column) -> Column:
     return ~F.exists(spans, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
 
 
-def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``personal``: for each kind, arrays ``strict`` and ``all`` of spans by start.
+def with_personal_data(docs: DataFrame, text: str = "text", into: str = "personal") -> DataFrame:
+    """``docs`` with the column ``into``: for each kind, arrays ``strict`` and ``all`` of spans by start.
 
     A null or empty text has no spans.  Other columns pass through (an own
-    column ``personal`` is replaced); repeated rows each keep their row.
+    column ``into`` is replaced); repeated rows each keep their row.
     """
     trees, limits = judge()
     content = F.col("_row")[text]
     none = F.array().cast(SPANS)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "personal"]).alias("_row"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("_row"))
     rows = rows.withColumn("_read", F.coalesce(content.rlike(WORTH_READING), F.lit(False)))
     found = {}
     for kind in KINDS:
@@ -188,7 +189,7 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             rows = rows.withColumn(f"_added_{kind}", F.concat(F.col(f"_added_{kind}"), added))
         everything = F.array_sort(F.concat(F.col(f"_strict_{kind}"), F.col(f"_added_{kind}")), lambda a, b: (a["start"] - b["start"]).cast("int"))
         personal.append(F.struct(F.col(f"_strict_{kind}").alias("strict"), everything.alias("all")).alias(kind))
-    return rows.withColumn("personal", F.struct(*personal)).select("_row.*", "personal")
+    return rows.select("_row.*", F.struct(*personal).alias(into))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -197,7 +198,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Spans that overlap become one replacement.  Texts without any are
     unchanged, and all columns stay.
     """
-    spans = F.array_sort(F.concat(*[F.col(f"personal.{kind}.all") for kind in KINDS]), lambda a, b: (a["start"] - b["start"]).cast("int"))
+    personal = spare_name(docs, "personal")
+    spans = F.array_sort(F.concat(*[F.col(f"{personal}.{kind}.all") for kind in KINDS]), lambda a, b: (a["start"] - b["start"]).cast("int"))
     content = F.col(f"`{text}`")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -208,8 +210,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
 
     rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(content, state["at"].cast("int") + 1, F.length(content)))
-    found = with_personal_data(docs, text).withColumn("_spans", spans)
-    return found.withColumn(text, F.when(F.size("_spans") > 0, F.aggregate("_spans", start, replace, rest)).otherwise(content)).select(*docs.columns)
+    found = with_personal_data(docs, text, personal).withColumn(personal, spans)
+    return found.withColumn(text, F.when(F.size(personal) > 0, F.aggregate(personal, start, replace, rest)).otherwise(content)).drop(personal)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

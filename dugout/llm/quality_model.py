@@ -63,11 +63,10 @@ def with_statistics(docs: DataFrame, trees: Trees | None = None, doc_id: str = "
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            for start, end in chunks(texts):
-                found = statistics(texts[start:end])
+            for start, texts in chunks(batch.column(1)):
+                found = statistics(texts)
                 out = pa.array(trees.scores(found)) if trees else pa.array(list(found), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), out], names=[doc_id, "found"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), out], names=[doc_id, "found"])
 
     kind = "double" if trees else "array<double>"
     return docs.select(F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("binary")).mapInArrow(work, f"`{doc_id}` {id_type}, found {kind}")

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.sources.tables import read_table
 
@@ -125,39 +127,37 @@ def measure(texts: list[bytes], limits: Limits) -> dict[str, np.ndarray]:
     }
 
 
-def chunks(texts: list[bytes], most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of neighbouring texts of about ``most`` bytes together, at least one text each."""
+def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of about ``most`` bytes together, at least one each, with the place of the first; null is empty."""
     start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most:
-            yield start, i + 1
+    for i, length in enumerate([*pc.binary_length(texts).to_pylist(), most]):
+        size += length or 0
+        if size >= most and start < len(texts):
+            some = texts.slice(start, i + 1 - start)
+            yield start, [t or b"" for t in some.to_pylist()]
             start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
 
 
-def with_quality(docs: DataFrame, limits: Limits = Limits(), text: str = "text") -> DataFrame:
-    """``docs`` with one struct column ``quality`` of the measures and the verdict.
+def with_quality(docs: DataFrame, limits: Limits = Limits(), text: str = "text", into: str = "quality") -> DataFrame:
+    """``docs`` with one struct column ``into`` of the measures and the verdict.
 
     Every column of ``docs`` stays as it is, so a column that shares a name
-    with a measure does not clash (an own column ``quality`` is replaced).
+    with a measure does not clash (an own column ``into`` is replaced).
     A null text counts as empty and is rejected; repeated rows are judged alike.
     """
-    kept = [c for c in docs.columns if c != "quality"]
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{text}`").cast("binary").alias("text"))
-    row_type = packed.schema["row"].dataType.simpleString()
+    kept = [c for c in docs.columns if c != into]
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    place, schema = kept.index(text), T.StructType([packed.schema["row"], T.StructField("quality", T.StructType.fromDDL(MEASURES))])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column("text").to_pylist()]
-            for start, end in chunks(texts):
-                found = measure(texts[start:end], limits)
+            rows = batch.column("row")
+            for start, texts in chunks(rows.field(place).cast(pa.binary())):
+                found = measure(texts, limits)
                 struct = pa.StructArray.from_arrays([pa.array(v) for v in found.values()], names=list(found))
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(start, end - start), struct], names=["row", "quality"])
+                yield pa.RecordBatch.from_arrays([rows.slice(start, len(texts)), struct], names=["row", "quality"])
 
-    judged = packed.mapInArrow(judge, f"row {row_type}, quality struct<{MEASURES.replace(' ', ':').replace(',:', ',')}>")
-    return judged.select("row.*", "quality")
+    return packed.mapInArrow(judge, schema).select("row.*", F.col("quality").alias(into))
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,8 +43,7 @@ def test_packed_pieces_hold_every_token_once(spark, tokenizer):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer)
-    whole.encode_special_tokens = True
-    texts = [None, "", "one", " two  spaces \n and\tmore ", "<|endoftext|> it's 12 é 漢字", "tail ", " ".join(words_of(5, 3000))] + [" ".join(words_of(i, i * 7)) for i in range(60)]
+    texts = [None, "", "one", " two  spaces \n and\tmore ", "<|endoftext|> it's 12 é 漢字", "one <|endoftext|><|endoftext|>two <|endoftext", "tail ", " ".join(words_of(5, 3000))] + [" ".join(words_of(i, i * 7)) for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.pack_documents(docs, tokenizer, with_ids=True).collect()
     for i, text in enumerate(texts):
