@@ -15,14 +15,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import mixing, near_duplicates, packing, personal_data, quality_rules
+from dugout.llm import mixing, near_duplicates, packing, personal_data, quality_rules, spare_name
 from dugout.session import fresh_location
 from dugout.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.with_quality(docs).where("quality.kept").select(*docs.columns)
+    quality = spare_name(docs, "quality")
+    return quality_rules.with_quality(docs, into=quality).where(F.col(f"{quality}.kept")).drop(quality)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
