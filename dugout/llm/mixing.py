@@ -24,6 +24,8 @@ from dugout.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 NEWTON_STEPS = 10
+#: A tilt that moves by less has settled: rates change by less than a millionth.
+SETTLED = 1e-7
 #: Rounding tries this many hashes and, in each of the passes, this many shifts between the last two.
 SEEDS, SHIFTS, SHIFT_PASSES = 8, 16, 3
 #: Tables of sources up to this many rows are broadcast; larger ones are joined by shuffle.
@@ -74,7 +76,7 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps
     """``targets`` with ``tilt`` and ``mean``, by which rates meet the targets.
 
     Newton steps are kept inside a bracket that each step narrows, so they
-    converge from any start.  Documents of equal source and size count as one
+    converge from any start, and end when no tilt moves any more.  Documents of equal source and size count as one
     row with a number, which the sums are over.
     """
     mean = F.greatest(F.col("source_size") / F.col("n_docs"), F.lit(1e-9))
@@ -102,7 +104,10 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES, steps
         middle = (F.col("low") + F.col("high")) / 2
         still = F.col("words") == F.col("target")
         tilt = F.when(still, F.col("tilt")).when(inside, F.col("step")).otherwise(middle)
-        state = _cut(stepped.withColumn("tilt", tilt).drop("words", "slope", "step"))
+        state = _cut(stepped.withColumns({"tilt": tilt, "moved": F.abs(tilt - F.col("tilt"))}).drop("words", "slope", "step"))
+        if state.where(F.col("moved") > SETTLED).isEmpty():
+            break
+        state = state.drop("moved")
     return _cut(targets.join(state.select(F.col("source").alias("_source"), "tilt", "mean"), F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").fillna({"tilt": 0.0, "mean": 1.0}))
 
 
