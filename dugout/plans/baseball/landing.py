@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dugout.plans.baseball import raw
 from dugout.session import fresh_location
 from dugout.sources import responses as R
+from dugout.sources.extract import scoped_records
+from dugout.sources.fields import land_fields
 from dugout.sources.landing import read_landed, write_once
 from dugout.sources.tables import read_table
 
@@ -132,6 +134,24 @@ def extract_all_datasets(spark: SparkSession, folder: str, target: str | None =
     return land_all(responses(spark, folder), target or fresh_location(spark, "raw"))
 
 
+def land_every_field(responses_df: DataFrame, target: str) -> DataFrame:
+    """Land one table per dataset with every field its records carry, at ``<target>/<dataset>``.
+
+    Returns ``dataset, row_count, field_names, filled_values``.
+    """
+    rows = []
+    for dataset in raw.DATASETS:
+        records = scoped_records(responses_df, dataset, *raw.default_scope(dataset)).select("record")
+        names, row_count, filled = land_fields(records, f"{target.rstrip('/')}/{dataset}")
+        rows.append((dataset, row_count, names, filled))
+    return responses_df.sparkSession.createDataFrame(rows, "dataset string, row_count bigint, field_names array<string>, filled_values bigint")
+
+
+def land_all_fields(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land each dataset with all fields that come and go over the years, under ``target`` or a new shared folder."""
+    return land_every_field(responses(spark, folder), target or fresh_location(spark, "all_fields"))
+
+
 def write_once_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land raw_teams, try a second write of season 2026 only, and read back what stayed."""
     table = read_table(spark, folder, "raw_teams")

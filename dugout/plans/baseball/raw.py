@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.sources.extract import extract_records, season_filter, sport_filter
@@ -194,12 +194,32 @@ TEAM_YEARS = range(1871, 2027)
 EXTRA_SPORT_IDS = (15, 5442)
 
 DATASETS = ("sports", "leagues", "divisions", "seasons", "teams")
+# A condition on requests, and the years that a record's own season must be in.
+Scope = tuple[Column | None, Iterable[int] | None]
+
+
+def sports_scope() -> Scope:
+    """The general sports listing plus the responses for sports 15 and 5442."""
+    return F.col("sport_id").isNull() | F.col("sport_id").isin(*EXTRA_SPORT_IDS), None
+
+
+def yearly_scope(years: Iterable[int], sport_id: int = 0) -> Scope:
+    """Snapshots requested for ``years``; sport 0 (or below) means requests naming none."""
+    return sport_filter(sport_id) & season_filter(F.col("season"), years), None
+
+
+def default_scope(dataset: str) -> Scope:
+    """The requests a full extract takes, and the years it keeps of records that cover many."""
+    if dataset == "sports":
+        return sports_scope()
+    if dataset == "seasons":
+        return sport_filter(0), SEASON_YEARS
+    return (None, None) if dataset == "leagues" else yearly_scope({"divisions": DIVISION_YEARS, "teams": TEAM_YEARS}[dataset])
 
 
 def extract_sports(responses: DataFrame) -> DataFrame:
     """The general sports listing plus the responses for sports 15 and 5442."""
-    wanted = F.col("sport_id").isNull() | F.col("sport_id").isin(*EXTRA_SPORT_IDS)
-    return extract_records(responses, "sports", SPORTS_FIELDS, request_filter=wanted)
+    return extract_records(responses, "sports", SPORTS_FIELDS, *sports_scope())
 
 
 def extract_leagues(responses: DataFrame) -> DataFrame:
@@ -209,15 +229,12 @@ def extract_leagues(responses: DataFrame) -> DataFrame:
 
 def extract_divisions(responses: DataFrame, years: Iterable[int] = DIVISION_YEARS, sport_id: int = 0) -> DataFrame:
     """Yearly division snapshots for ``years``; sport 0 (or below) means requests naming none."""
-    scope = sport_filter(sport_id) & season_filter(F.col("season"), years)
-    return extract_records(responses, "divisions", DIVISIONS_FIELDS, request_filter=scope)
+    return extract_records(responses, "divisions", DIVISIONS_FIELDS, *yearly_scope(years, sport_id))
 
 
 def extract_seasons(responses: DataFrame, years: Iterable[int] = SEASON_YEARS, sport_id: int = 0) -> DataFrame:
     """League-season calendars; one request covers many seasons, so records are scoped by their own season."""
-    return extract_records(
-        responses, "seasons", SEASONS_FIELDS, request_filter=sport_filter(sport_id), record_years=years
-    )
+    return extract_records(responses, "seasons", SEASONS_FIELDS, sport_filter(sport_id), years)
 
 
 def extract_teams(
@@ -231,8 +248,7 @@ def extract_teams(
     if columns is not None:
         order = {c: i for i, c in enumerate(columns)}
         fields = tuple(sorted(fields, key=lambda f: order[f[0]]))
-    scope = sport_filter(sport_id) & season_filter(F.col("season"), years)
-    return extract_records(responses, "teams", fields, request_filter=scope)
+    return extract_records(responses, "teams", fields, *yearly_scope(years, sport_id))
 
 
 EXTRACTORS = {

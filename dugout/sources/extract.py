@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dugout.functions.json import extract
+from dugout.functions.json import extract, json_text
 from dugout.functions.numbers import parse_signed_int
 from dugout.sources.responses import explode_records, first_accepted
 
@@ -53,14 +53,13 @@ def typed_columns(fields: Sequence[Field], record: str = "record") -> list[Colum
     return [extract(record, field_path(name), dtype).cast(dtype).alias(name) for name, dtype in fields]
 
 
-def extract_records(
+def scoped_records(
     responses: DataFrame,
     dataset: str,
-    fields: Sequence[Field],
     request_filter: Column | None = None,
     record_years: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Raw rows of one dataset from the first accepted response per request.
+    """``response_id, record_index, record`` of one dataset, from the first accepted response per request.
 
     ``request_filter`` scopes requests (season, sport) before any body is
     parsed; ``record_years`` scopes records by their own ``season`` value, for
@@ -70,11 +69,20 @@ def extract_records(
     if request_filter is not None:
         scoped = scoped.where(request_filter)
     records = explode_records(first_accepted(scoped), keep=("response_id",))
-    out = records.select(*typed_columns(fields))
     if record_years is not None:
-        season_value = parse_signed_int(F.col("season").cast("string"))
-        out = out.where(season_filter(season_value, record_years))
-    return out
+        records = records.where(season_filter(parse_signed_int(json_text("record", "season")), record_years))
+    return records
+
+
+def extract_records(
+    responses: DataFrame,
+    dataset: str,
+    fields: Sequence[Field],
+    request_filter: Column | None = None,
+    record_years: Iterable[int] | None = None,
+) -> DataFrame:
+    """The declared ``fields`` of the records in scope, as flat typed columns."""
+    return scoped_records(responses, dataset, request_filter, record_years).select(*typed_columns(fields))
 
 
 def flatten_struct(df: DataFrame, sep: str = "_") -> DataFrame:
