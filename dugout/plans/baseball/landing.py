@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans.baseball import raw
-from dugout.session import fresh_location
+from dugout.session import fresh_location, shared_dir
 from dugout.sources import responses as R
-from dugout.sources.extract import scoped_records
+from dugout.sources.extract import scoped_records, typed_columns
 from dugout.sources.fields import land_fields
-from dugout.sources.landing import read_landed, write_once
+from dugout.sources.landing import current_version, read_current, read_landed, write_once, write_version
+from dugout.sources.revisions import revisions
 from dugout.sources.tables import read_table
 
 
@@ -152,6 +153,49 @@ def land_all_fields(spark: SparkSession, folder: str, target: str | None = None)
     return land_every_field(responses(spark, folder), target or fresh_location(spark, "all_fields"))
 
 
+def response_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the source added, removed or altered between successive fetches of one request."""
+    return revisions(responses(spark, folder))
+
+
+def refresh(location: str, responses_df: DataFrame) -> bool:
+    """Bring the team snapshots at ``location`` up to date with newer team responses; True if anything changed.
+
+    For each team and season, the rows of the accepted response fetched last
+    (ties: highest id) replace all landed ones.  Other landed rows stay as
+    they are.  Elements without an integer id or season are written to
+    ``<location>/rejected``, by refresh.  The table is versioned: readers see
+    the old one until the new one is complete, and responses that bring
+    nothing new write nothing.
+    """
+    spark = responses_df.sparkSession
+    landed = read_current(spark, location)
+    acc = R.accepted(responses_df.where(F.col("dataset") == "teams"))
+    shared_dir(spark)
+    records = R.explode_records(acc, keep=("response_id", "fetched_at"))
+    rows = records.select(F.struct("fetched_at", "response_id").alias("_source"), "record_index", *typed_columns(raw.TEAMS_FIELDS)).checkpoint()
+    keyed = F.col("id").isNotNull() & F.col("season").isNotNull()
+    rejected = rows.where(~keyed)
+    if not rejected.isEmpty():
+        write_version(rejected.select("_source.response_id", "record_index", *landed.columns), f"{location.rstrip('/')}/rejected")
+    winners = rows.where(keyed).groupBy("id", "season").agg(F.max("_source").alias("_source")).checkpoint()
+    newer = rows.join(winners, ["id", "season", "_source"], "left_semi").select(*landed.columns)
+    replaced = landed.join(winners, ["id", "season"], "left_semi").select(*landed.columns)
+    if newer.exceptAll(replaced).isEmpty() and replaced.exceptAll(newer).isEmpty():
+        return False
+    write_version(landed.join(winners, ["id", "season"], "left_anti").select(*landed.columns).unionByName(newer), location)
+    return True
+
+
+def refresh_team_snapshots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The team snapshots at ``target``, landed from ``raw_teams`` at first, with newer responses applied."""
+    location = target or fresh_location(spark, "team_snapshots")
+    if current_version(spark, location) is None:
+        write_version(read_table(spark, folder, "raw_teams"), location)
+    refresh(location, responses(spark, folder))
+    return read_current(spark, location)
+
+
 def write_once_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land raw_teams, try a second write of season 2026 only, and read back what stayed."""
     table = read_table(spark, folder, "raw_teams")
