@@ -86,6 +86,31 @@ def season_calendar_summary(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_summary(valid_seasons(read_table(spark, folder, "raw_seasons")))
 
 
+def overlaps(seasons: DataFrame) -> DataFrame:
+    """Pairs of calendars of one league that share a day, once each, with the days they share.
+
+    A calendar runs from the pre-season's start to the later of the season's
+    and the off-season's end.  Calendars meet by the years they touch, so those
+    far apart are never compared; a pair that shares several years is taken in
+    the first of them.
+    """
+    who = F.struct("season", "sport_id").alias("who")
+    spans = seasons.select("league_id", who, F.col("pre_start").alias("start"), F.greatest("season_end", "off_end").alias("end"))
+    by_year = spans.select("*", F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year"))
+    start, end = F.greatest("a.start", "b.start"), F.least("a.end", "b.end")
+    met = (F.col("a.who") < F.col("b.who")) & (start <= end) & (F.year(start) == F.col("year"))
+    pairs = by_year.alias("a").join(by_year.alias("b"), ["league_id", "year"]).where(met)
+    return pairs.select(
+        "league_id", "a.who.season", "a.who.sport_id", F.col("b.who.season").alias("other_season"), F.col("b.who.sport_id").alias("other_sport_id"),
+        start.alias("overlap_start"), end.alias("overlap_end"),
+    )
+
+
+def overlapping_league_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid seasons of one league whose calendars overlap."""
+    return overlaps(valid_seasons(read_table(spark, folder, "raw_seasons")))
+
+
 def in_play_by_day(seasons: DataFrame) -> DataFrame:
     """Per sport and day: leagues and teams whose regular season is under way.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.numbers import parse_decimal_int
@@ -12,7 +12,7 @@ from dugout.operators.history import changes, intervals, settled_seasons
 from dugout.operators.repair import group_mode
 from dugout.operators.similarity import near_duplicates
 from dugout.plans.baseball.curated import NO_LEAGUE
-from dugout.session import spread_for_compute
+from dugout.session import shared_dir, spread_for_compute
 from dugout.sources.tables import read_table
 
 
@@ -78,6 +78,36 @@ def league_membership_changes(spark: SparkSession, folder: str) -> DataFrame:
     return membership_changes(teams(spark, folder, ["id", "season", "league_id"]))
 
 
+def turnover(raw_teams: DataFrame) -> DataFrame:
+    """Each league's teams by season, and where they came from and went.
+
+    A team counts in a season if all its rows there agree on the league (null
+    is -1).  ``new_teams``, ``moved_in`` and ``resumed`` are among ``teams``;
+    ``moved_out``, ``folded`` and ``paused`` are missing since the season
+    before.
+    """
+    league = F.coalesce("league_id", F.lit(NO_LEAGUE))
+    agreed = F.when(F.min(league) == F.max(league), F.min(league)).alias("league_id")
+    history = Window.partitionBy("id").orderBy("season")
+    near = lambda step, value: F.when(F.lag("season", step).over(history) == F.col("season") - step, F.lag(value, step).over(history))
+    seasons = raw_teams.groupBy("id", "season").agg(agreed).select(
+        "*", F.row_number().over(history).alias("nth"), F.lead("season").over(history).alias("next_season"), near(1, "league_id").alias("before"), near(-1, "league_id").alias("after")
+    ).where(F.col("league_id").isNotNull())
+    here, came = F.col("league_id"), F.col("before")
+    kind = F.when(F.col("nth") == 1, "new_teams").when(came.isNull(), "resumed").when(came != here, "moved_in")
+    left = F.when(F.col("next_season").isNull(), "folded").when(F.col("after").isNull(), "paused").when(F.col("after") != here, "moved_out")
+    event = lambda season, present, what: F.struct(season.alias("season"), F.lit(present).alias("present"), what.alias("event"))
+    events = seasons.select("league_id", F.inline(F.array(event(F.col("season"), True, kind), event(F.col("season") + 1, False, left))))
+    count = lambda name: F.count_if(F.col("event") == name).alias(name)
+    counts = events.groupBy("league_id", "season").agg(F.count_if("present").alias("teams"), *map(count, ("new_teams", "moved_in", "resumed", "moved_out", "folded", "paused")))
+    return counts.join(raw_teams.select("season").distinct(), "season", "left_semi").select("league_id", "season", *counts.columns[2:])
+
+
+def league_team_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams founded, folded, paused, resumed or moved between leagues, by league and season."""
+    return turnover(teams(spark, folder, ["id", "season", "league_id"]))
+
+
 def season_gaps(raw_teams: DataFrame) -> DataFrame:
     """Teams whose listed seasons skip years between their first and last."""
     per_team = raw_teams.groupBy("id").agg(
@@ -328,53 +358,52 @@ LINEAGE_EVIDENCE = (
 )
 
 
+def _lineage_blocks(rows: DataFrame, season: Column, order: list[Column]) -> DataFrame:
+    """Ids by what ties them to others: ``evidence, key, season``, and their rank among the ids there."""
+    ties = [F.struct(F.lit(name).alias("evidence"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key")) for name, columns in LINEAGE_EVIDENCE]
+    tied = rows.select("*", season.alias("block_season"), F.inline(F.array(*ties))).where(~F.exists("key", F.isnull))
+    rank = F.row_number().over(Window.partitionBy("evidence", "key", "block_season").orderBy(*order))
+    return tied.select("id", F.col("block_season").alias("season"), "evidence", "key", rank.alias("rank"))
+
+
 def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     """Successor links between team ids that continue one franchise.
 
-    A team id whose snapshots end in season s is linked to an id whose
+    A team id whose snapshots end in season s may continue as an id whose
     snapshots start within ``max_gap`` seasons after s, when they share a
     venue, a nickname in the same league, or a parent organisation (last row
-    of the old id against first row of the new one).  Where several ids end or
-    start in one attribute block, the one with most seasons stands for it, so
-    candidates are 1:1 equi-joins, never all pairs; each old id keeps
-    its best-supported successor and each new id its best-supported
-    predecessor, and only mutual choices become links.  Returns
-    ``from_team_id, to_team_id, season, evidence, franchise_id`` where the
-    franchise id is the smallest team id of the linked chain.
+    of the old id against first row of the new one).  Where several ids end
+    and start with the same attributes, they are matched by rank, those with
+    most seasons first, so each finds a partner and no two sets of ids are
+    crossed.  Each old id keeps its best-supported successor and each new id
+    its best-supported predecessor, and only mutual choices become links.
+    Returns ``from_team_id, to_team_id, season, evidence, franchise_id`` where
+    the franchise id is the smallest team id of the linked chain.
     """
-    spans = raw_teams.groupBy("id").agg(F.min("season").alias("first"), F.max("season").alias("last"), F.count_distinct("season").alias("seasons"))
-    rows = raw_teams.join(spans, "id")
-    cols = sorted({c for _, cs in LINEAGE_EVIDENCE for c in cs})
-    ends = rows.where(F.col("season") == F.col("last")).groupBy("id", "last", "seasons").agg(F.min(F.struct(*cols)).alias("_row")).select("id", "last", "seasons", "_row.*")
-    starts = rows.where(F.col("season") == F.col("first")).groupBy("id", "first", "seasons").agg(F.min(F.struct(*cols)).alias("_row")).select("id", "first", "seasons", "_row.*")
-    candidates = []
-    for name, keys in LINEAGE_EVIDENCE:
-        for gap in range(1, max_gap + 1):
-            block = ["season", *keys]
-            a = ends.select(F.col("id").alias("from_team_id"), (F.col("last") + gap).alias("season"), "seasons", *keys)
-            b = starts.select(F.col("id").alias("to_team_id"), F.col("first").alias("season"), "seasons", *keys)
-            best = lambda ids, name: ids.groupBy(*block).agg(F.min_by(name, F.struct(-F.col("seasons"), F.col(name))).alias(name))
-            joined = best(a, "from_team_id").join(best(b, "to_team_id"), block).where(F.col("from_team_id") != F.col("to_team_id"))
-            candidates.append(joined.select("from_team_id", "to_team_id", "season", F.lit(name).alias("evidence")))
-    pairs = candidates[0]
-    for more in candidates[1:]:
-        pairs = pairs.unionByName(more)
-    scored = pairs.groupBy("from_team_id", "to_team_id", "season").agg(
-        F.array_sort(F.collect_set("evidence")).alias("evidence")
-    ).withColumn("score", F.size("evidence"))
-    best_next = scored.groupBy("from_team_id").agg(
-        F.max(F.struct("score", (-F.col("to_team_id")).alias("neg"))).alias("_b")
-    ).select("from_team_id", (-F.col("_b.neg")).alias("to_team_id"))
-    best_prev = scored.groupBy("to_team_id").agg(
-        F.max(F.struct("score", (-F.col("from_team_id")).alias("neg"))).alias("_b")
-    ).select((-F.col("_b.neg")).alias("from_team_id"), "to_team_id")
-    links = scored.join(best_next, ["from_team_id", "to_team_id"], "left_semi").join(
-        best_prev, ["from_team_id", "to_team_id"], "left_semi"
-    )
-    components = connected_components(links.select(F.col("from_team_id").alias("src"), F.col("to_team_id").alias("dst")))
-    return links.join(components, F.col("from_team_id") == F.col("node")).select(
-        "from_team_id", "to_team_id", "season", "evidence", F.col("component").alias("franchise_id")
+    shared_dir(raw_teams.sparkSession)
+    columns = sorted({c for _, cs in LINEAGE_EVIDENCE for c in cs})
+    row = F.struct(*columns)
+    per_season = raw_teams.groupBy("id", "season").agg(F.min(row).alias("row"))
+    spans = per_season.groupBy("id").agg(
+        F.min("season").alias("first"), F.max("season").alias("last"), F.count(F.lit(1)).alias("seasons"), F.min_by("row", "season").alias("start"), F.max_by("row", "season").alias("end")
+    ).checkpoint()
+    longest = [F.desc("seasons"), F.col("id")]
+    ends = spans.select("id", "last", "seasons", "end.*", F.explode(F.sequence(F.lit(1), F.lit(max_gap))).alias("gap"))
+    ends = _lineage_blocks(ends, F.col("last") + F.col("gap"), [F.col("gap"), *longest]).withColumnRenamed("id", "from_team_id")
+    starts = _lineage_blocks(spans.select("id", "first", "seasons", "start.*"), F.col("first"), longest).withColumnRenamed("id", "to_team_id")
+    scored = (
+        ends.join(starts, ["evidence", "key", "season", "rank"])
+        .groupBy("from_team_id", "to_team_id", "season")
+        .agg(F.array_sort(F.collect_set("evidence")).alias("evidence"))
+        .withColumn("score", F.size("evidence"))
+        .checkpoint()
     )
+    best_next = scored.groupBy("from_team_id").agg(F.min_by("to_team_id", F.struct(-F.col("score"), "to_team_id")).alias("to_team_id"))
+    best_previous = scored.groupBy("to_team_id").agg(F.min_by("from_team_id", F.struct(-F.col("score"), "from_team_id")).alias("from_team_id"))
+    pair = ["from_team_id", "to_team_id"]
+    links = scored.join(best_next, pair, "left_semi").join(best_previous, pair, "left_semi").checkpoint()
+    components = connected_components(links, *pair)
+    return links.join(components, F.col("from_team_id") == F.col("node")).select(*pair, "season", "evidence", F.col("component").alias("franchise_id"))
 
 
 def franchise_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,8 @@ def test_small_groups_are_compared_with_wider_ones(spark):
     assert found == {90, 91}
 
 
-def test_crowded_block_still_yields_its_best_link(spark):
+def test_crowded_block_yields_all_its_links(spark):
     rows = [(1, s, 7) for s in range(2000, 2010)] + [(2, 2009, 7)] + [(3, s, 7) for s in range(2011, 2020)] + [(4, 2011, 7)]
     teams = spark.createDataFrame(rows, "id long, season long, venue_id long")
     teams = teams.withColumns({"teamName": F.lit(None).cast("string"), "league_id": F.lit(None).cast("long"), "parentOrgId": F.lit(None).cast("long")})
-    assert [(r.from_team_id, r.to_team_id, r.season) for r in franchise_links(teams).collect()] == [(1, 3, 2011)]
+    assert sorted((r.from_team_id, r.to_team_id, r.season) for r in franchise_links(teams).collect()) == [(1, 3, 2011), (2, 4, 2011)]
