@@ -6,16 +6,22 @@ data inside base64) is decoded into a new layer, which is scanned and unwrapped
 until no new layer appears.  Each distinct layer is decoded once, so data that
 decodes to itself ends too.  Findings in a layer are mapped back to every place
 in the original text that holds it.
+
+An escape that stands for the start of another escape is read on at once, so
+texts escaped many times over are one layer.  Compressed data is inflated and
+searched piece by piece, however large it grows.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +39,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Neighbouring lines that may be one run of base64, broken at a fixed width.
-WRAPPED = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+#: Each run is tried once, from its first character, so long ones take no more than linear time.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)+={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: The shortest run, and the shortest full line, that is tried as base64.
 SHORTEST = 16
+#: Inflated bytes that are searched together, and characters that the next ones repeat.
+PIECE, OVERLAP = 1 << 20, 1 << 12
 
 Place = Callable[[int, int], tuple[int, int]]
 FOUND = "array<struct<kind:string,start:bigint,end:bigint,plain:boolean>>"
@@ -66,18 +75,33 @@ def _plain(escape: str) -> str:
     return bytes.fromhex(escape.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
+def _read_on(text: str, plain: str, end: int) -> tuple[str, int]:
+    """``plain`` and its end, after reading on where its last character starts a further escape."""
+    done: list[str] = []
+    while plain and plain[-1] in "%\\&":
+        reach = 16
+        while (more := ESCAPE.match(plain[-1] + text[end : end + reach])) and more.end() > reach and end + reach < len(text):
+            reach *= 4  # the run may go on
+        if not more:
+            break
+        done.append(plain[:-1])
+        plain, end = _plain(more[0]), end + more.end() - 1
+    return "".join([*done, plain]), end
+
+
 def _unescaped(text: str) -> tuple[str, Place] | None:
     """The text with all escapes replaced, and where its spans lie; None without escapes."""
     parts, at, from_, to = [], 0, [], []  # piece i starts at at[i] and covers from_[i] to to[i]
     starts, done = [], 0
-    for m in ESCAPE.finditer(text):
-        for piece, a, b in ((text[done : m.start()], done, m.start()), (_plain(m[0]), *m.span())):
+    while m := ESCAPE.search(text, done):
+        plain, end = _read_on(text, _plain(m[0]), m.end())
+        for piece, a, b in ((text[done : m.start()], done, m.start()), (plain, m.start(), end)):
             starts.append(at)
             from_.append(a)
             to.append(b)
             parts.append(piece)
             at += len(piece)
-        done = m.end()
+        done = end
     if not parts:
         return None
     starts.append(at)
@@ -93,23 +117,38 @@ def _unescaped(text: str) -> tuple[str, Place] | None:
     return "".join(parts), back
 
 
-def _unpacked(code: str) -> str | None:
-    """The text in a run of base64, inflated where it is compressed; None if it holds no text."""
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """Inflated zlib or gzip data in pieces, as far as it is sound."""
+    inflate = zlib.decompressobj(wbits=47)
+    try:
+        while piece := inflate.decompress(data, PIECE):
+            yield piece
+            data = inflate.unconsumed_tail
+    except zlib.error:
+        return
+
+
+def _unpacked(code: str) -> Iterator[tuple[str, bool]]:
+    """The text in a run of base64, inflated where it is compressed; nothing if it holds no text.
+
+    Data that inflates to more than a piece comes in overlapping parts, marked so.
+    """
     body = code.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None
-    if data[:1] == b"\x78" or data[:2] == b"\x1f\x8b":
+        return
+    packed = data[:1] == b"\x78" or data[:2] == b"\x1f\x8b"
+    decoder, before = codecs.getincrementaldecoder("utf-8")(), ""
+    for piece in _inflated(data) if packed else [data]:
         try:
-            data = zlib.decompressobj(wbits=47).decompress(data)  # zlib or gzip
-        except zlib.error:
-            return None
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.95 * len(text) else None
+            text = before + decoder.decode(piece, len(piece) < PIECE or not packed)
+        except UnicodeDecodeError:
+            return
+        if not "".join(text.split()).isprintable() and sum(c.isprintable() or c.isspace() for c in text) < 0.95 * len(text):
+            return
+        yield text, packed and (len(piece) == PIECE or before != "")
+        before = text[-OVERLAP:]
 
 
 def _wrapped(layer: str) -> Iterator[tuple[int, int]]:
@@ -134,33 +173,44 @@ def _wrapped(layer: str) -> Iterator[tuple[int, int]]:
             first = after
 
 
-def _inner(layer: str) -> Iterator[tuple[str, Place]]:
-    """Each text that the layer holds in code, and where in the layer its spans lie."""
+def _inner(layer: str) -> Iterator[tuple[str, Place, bool]]:
+    """Each text that the layer holds in code, where in the layer its spans lie, and whether it is a part of one."""
     if ("%" in layer or "\\" in layer or "&#" in layer) and (unescaped := _unescaped(layer)):
-        yield unescaped
+        yield *unescaped, False
     for m in BASE64.finditer(layer):
-        if (inner := _unpacked(m[0])) is not None:
-            yield inner, lambda start, end, whole=m.span(): whole
+        for inner, part in _unpacked(m[0]):
+            yield inner, lambda start, end, whole=m.span(): whole, part
     for run in _wrapped(layer):
-        if (inner := _unpacked("".join(layer[slice(*run)].split()))) is not None:
-            yield inner, lambda start, end, whole=run: whole
+        for inner, part in _unpacked("".join(layer[slice(*run)].split())):
+            yield inner, lambda start, end, whole=run: whole, part
 
 
-def find(text: str) -> list[tuple[str, int, int, bool]]:
+def find(text: str, parts: dict[bytes, set[str]] | None = None) -> list[tuple[str, int, int, bool]]:
     """All spans of the text by start and kind: kind, start, end, and whether it was there in plain.
 
     A span from a deeper layer is added only where no plain span of its kind
     lies, so the plain ones always stay as they are; of a longer one, the parts
     beside them that hold code are added.  Where deeper spans overlap, the one
-    that starts first and reaches furthest comes first.
+    that starts first and reaches furthest comes first.  ``parts`` has the
+    kinds found in parts of inflated data, which are searched but not kept.
     """
+    parts = {} if parts is None else parts
     plain = list(scan(text))
     holders: dict[str, list[tuple[str, Place]]] = {text: []}  # for each layer the ones that hold it, once for each place
     spans: dict[str, set[tuple[str, int, int]]] = {text: set()}
     layers, moves = [text], []
     while layers:
         layer = layers.pop()
-        for inner, place in _inner(layer):
+        for inner, place, part in _inner(layer):
+            if part:
+                mark = blake2b(inner.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                if mark not in parts:
+                    parts[mark] = set()  # data that inflates to itself ends here
+                    parts[mark] = {kind for kind, *_ in find(inner, parts)}
+                new = {(kind, *place(0, 0)) for kind in parts[mark]} - spans[layer]
+                spans[layer] |= new
+                moves += [(layer, span) for span in new]
+                continue
             if inner not in holders:
                 holders[inner], spans[inner] = [], set(scan(inner))
                 layers.append(inner)

@@ -144,3 +144,25 @@ def test_digest_is_of_the_listed_spans(spark):
     spans = F.array(F.struct(F.lit("ip").alias("kind"), F.lit(3).alias("start"), F.lit(9).alias("end")))
     row = spark.range(1).select(listed(spans).alias("a"), digest(spans).alias("b")).first()
     assert row.a == "ip:3:9" and row.b == hashlib.sha256(b"ip:3:9").hexdigest()
+
+
+@pytest.mark.parametrize("text", ["%" + "25" * 20_000, "&" + "#38;" * 10_000, "%26#37;" + "26#37;" * 10_000, "\\" + "u005c" * 10_000, "\\x5c" * 10_000])
+def test_texts_escaped_many_times_are_one_layer(text):
+    hidden = "AKIA" + "Q" * 16  # made up for the test
+    assert (len(text) + 1, len(text) + 21) in {(start, end) for kind, start, end, _ in secret_scan.find(f"{text} {hidden}") if kind == "access"}
+
+
+def test_a_secret_escaped_many_times_is_found():
+    hidden = "%" + "25" * 3_000 + "41KIA" + "Q" * 16  # made up for the test
+    assert ("access", 0, len(hidden), False) in secret_scan.find(hidden)
+
+
+def test_data_that_inflates_beyond_a_piece_is_searched_to_its_end(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE", 10_000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    hidden = "AKIA" + "Q" * 16  # made up for the test
+    for place in (5, 9_990, 10_000, 54_321, 99_000):
+        data = ("é x " * 20_000).encode()
+        packed = base64.b64encode(zlib.compress(data[: place // 5 * 5] + hidden.encode() + b" " + data[place // 5 * 5 :])).decode()
+        found = [(start, end) for kind, start, end, _ in secret_scan.find(f"a {packed} b") if kind == "access"]
+        assert len(found) == 1 and found[0][0] == 2 and found[0][1] >= 2 + len(packed.rstrip("="))
