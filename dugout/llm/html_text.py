@@ -22,10 +22,12 @@ from dugout.llm.boosting import Trees, fit
 from dugout.sources.tables import read_table
 
 #: Elements that run on inside a line; any other one ends a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mfenced mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video select button textarea datalist".split())
+SILENT = frozenset("script style noscript template head title svg iframe object canvas audio video select button textarea datalist annotation annotation-xml".split())
 #: Elements whose end tag may be missing before the next of them.
 CLOSED_BY_NEXT = frozenset("p li dt dd option tr td th".split())
 BESIDE = frozenset("nav aside footer form dialog menu".split())
@@ -39,6 +41,12 @@ BESIDE_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply respond".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
+#: Words that such names are often joined with.  Any other word makes a name of its own: "related-work" is a chapter.
+PLAIN_WORDS = MAIN_WORDS | frozenset(
+    "area articles bar block body bottom box btn button buttons card col column container footer form global group header icons inline inner item items left link links list "
+    "module outer page panel posts primary right row secondary section site slot stories text title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What the elements around a block say about it, from surely not the article to surely the article.
 NEVER, ASIDE, NEUTRAL, MAIN = 0, 1, 2, 3
 
@@ -47,10 +55,19 @@ NEVER, ASIDE, NEUTRAL, MAIN = 0, 1, 2, 3
 IN_FORM = -1
 
 
-def _words(attributes: dict[str, str]) -> set[str]:
-    """The words in what an element is named."""
-    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role")).lower()
-    return {*names.split(), *re.split(r"[^a-z]+", names)}
+def _words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The telling words in what an element is named: of each name as a whole, not of parts of longer ones.
+
+    A heading's id is made from its text and says nothing.
+    """
+    names = " ".join(attributes.get(k, "") for k in ("class", "role", "id")[: 2 if tag in HEADINGS else 3]).lower().split()
+    found = {*names}
+    for parts in ({*re.split(r"[^a-z]+", name)} - {""} for name in names):
+        if parts <= BESIDE_WORDS | COMMENT_WORDS | PLAIN_WORDS:
+            found |= parts
+        else:
+            found |= parts & MAIN_WORDS
+    return found
 
 
 def _place(tag: str, attributes: dict[str, str], words: set[str], around: int, wraps: bool) -> int:
@@ -160,7 +177,7 @@ def _parsed(html: str, wraps: Callable[[int], bool]) -> tuple[list[tuple[str, in
                     open_.pop()
                 _, around, element = open_[-1]
                 attributes = _attributes(tag[3]) if tag[3] else {}
-                names = _words(attributes) if attributes else set()
+                names = _words(name, attributes) if attributes else set()
                 beside = name in ("form", "header") or (name not in ("html", "body") and bool(names & BESIDE_WORDS))
                 if beside:
                     outer.append(element)

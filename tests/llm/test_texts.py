@@ -185,6 +185,25 @@ def test_text_in_a_form_or_a_wrapper_named_after_its_sidebar():
     assert html_text.main_texts(pages, html_text.block_tree()) == [text.strip()] * len(pages)
 
 
+def test_longer_names_and_formulas_stay_in_the_article():
+    text = "plain words in a row " * 12
+    pages = [
+        f"<article class='post comments-open'><p>{text}</p></article>",
+        f"<article><h2 id='related-work'>Related work</h2><h2 id='comments'>Comments</h2><p>{text}</p></article>",
+        f"<article><section id='search-algorithms'><p>{text}</p></section><div class='related-posts'>More</div><div id='post-comments'>Nice</div></article>",
+        f"<article><p>{text} where <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1</annotation></semantics></math> holds</p></article>",
+    ]
+    plain = text.strip()
+    assert html_text.main_texts(pages, html_text.block_tree()) == [plain, f"Related work\nComments\n{plain}", plain, f"{plain} where x=1 holds"]
+
+
+def test_words_and_links_decide_where_nothing_is_named():
+    text = "plain words in a row " * 12
+    links = "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(9))
+    page = f"<div><ul>{links}</ul><div><h1>A title</h1><p>{text}</p><p>{text}</p></div><ul>{links}</ul></div>"
+    assert html_text.main_texts([page], html_text.block_tree()) == [f"A title\n{text.strip()}\n{text.strip()}"]
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE, "old"), (2, None, "old"), (3, "", "old"), (4, "<p>" + "plain words in a row " * 8, "old"), (5, "a < b <i>c", "old")]
     found = {r.page_id: r.text for r in html_text.with_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
