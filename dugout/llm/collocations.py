@@ -32,7 +32,7 @@ RANK_BITS, TILE_BITS = 18, 10
 #: Bits of the map that stands for all further items.
 MAP_BITS = 22
 #: Numbers and word kinds that are counted together before they leave a task.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 #: Shares of a language's phrases that are ranked apart at first.
 SHARES = 32
 BREAK = b"\xff"
@@ -192,7 +192,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, rank_b
                     run[missed] = word_numbers(np.array([word_code(lang, found[i]) for i in missed], np.int64))
                 runs.append(run)
                 size += len(run)
-                if size > CHUNK >> 6:
+                if size > CHUNK >> 4:
                     yield row()
                     runs, size = [], 0
         if runs:
