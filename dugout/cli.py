@@ -18,12 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.plans import orders
-from dugout.plans.baseball import audits, curate, divisions, landing, models, seasons, teams
+from dugout.plans.baseball import audits, curate, divisions, landing, models, profiles, publish, seasons, teams
 from dugout.session import build_session
 from dugout.sources.landing import write_once
 from dugout.streaming import responses as streaming
 
-JOB_MODULES = (orders, landing, curate, audits, seasons, divisions, teams, models, streaming)
+JOB_MODULES = (orders, landing, curate, audits, seasons, divisions, teams, models, profiles, publish, streaming)
 
 Job = Callable[[SparkSession, str], DataFrame]
 

@@ -11,6 +11,7 @@ divisions, seasons and team seasons keep only league ids of surviving leagues
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +83,11 @@ def _split(df: DataFrame, contract) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
-def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
-    """Curate five raw tables into seven, quarantining failures, and land them.
+def curated_parts(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Curate five raw tables into seven: (kept rows, rejected rows with ``failed_rules``) by table.
 
-    Writes ``<target>/<table>`` (kept rows) and ``<target>/<table>_rejected``
-    (rows with ``failed_rules``) once each, and returns one row per table:
-    ``table_name, kept_rows, rejected_rows``.  Kept plus rejected equals the
-    rows the table had before checks.  Leagues feed the division labels only
-    after their own validation.
+    Kept plus rejected equals the rows the table had before checks.  Leagues
+    feed the division labels only after their own validation.
     """
     kept: dict[str, DataFrame] = {}
     rejected: dict[str, list[DataFrame]] = {}
@@ -117,14 +115,21 @@ def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
         k, r = keep_only(kept[member], known, "league_id", LEAGUE_FILTER_RULE)
         kept[member] = k
         rejected[member].append(r)
+    return kept, {name: reduce(DataFrame.unionByName, parts) for name, parts in rejected.items()}
+
 
+def curate_all(raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Curate five raw tables into seven, quarantining failures, and land them.
+
+    Writes ``<target>/<table>`` (kept rows) and ``<target>/<table>_rejected``
+    (rows with ``failed_rules``) once each, and returns one row per table:
+    ``table_name, kept_rows, rejected_rows``.
+    """
+    kept, rejected = curated_parts(raw)
     target = target.rstrip("/")
     for name in CURATED_ORDER:
         write_once(kept[name], f"{target}/{name}")
-        rejects = rejected[name][0]
-        for more in rejected[name][1:]:
-            rejects = rejects.unionByName(more)
-        write_once(rejects, f"{target}/{name}_rejected")
+        write_once(rejected[name], f"{target}/{name}_rejected")
     spark = next(iter(raw.values())).sparkSession
     parts = [
         read_landed(spark, f"{target}/{name}{suffix}").select(

@@ -76,12 +76,15 @@ def write_once(df: DataFrame, location: str, partition_by: tuple[str, ...] = ())
     return True
 
 
-def read_landed(spark: SparkSession, location: str) -> DataFrame:
-    """Read the complete table at ``location``; raises if there is none."""
+def read_landed(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Read the complete table at ``location``; raises if there is none.
+
+    An empty table laid out by a column has no file to take its schema from; name it then.
+    """
     folder = complete_attempt(spark, location)
     if folder is None:
         raise FileNotFoundError(f"no complete table at {location}")
-    return spark.read.parquet(folder)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
