@@ -33,6 +33,8 @@ RANK_BITS, TILE_BITS = 18, 10
 MAP_BITS = 22
 #: Numbers and word kinds that are counted together before they leave a task.
 CHUNK = 1 << 20
+#: Word numbers in a stored row, and rows counted at a time.  Spark reads thousands of rows at once, so they must be short.
+ROW, ROWS = 512, 256
 #: Shares of a language's phrases that are ranked apart at first.
 SHARES = 32
 BREAK = b"\xff"
@@ -100,6 +102,13 @@ def word_code(lang: str, word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word + BREAK + lang.encode()) >> 3 | HASHED
 
 
+def rows_of(run: np.ndarray) -> pa.ListArray:
+    """A run that ends in a break, cut behind the first break after every ``ROW`` numbers, so that no phrase is cut."""
+    breaks = np.flatnonzero(run < 0) + 1
+    ends = np.unique(np.append(breaks[np.searchsorted(breaks, np.arange(ROW, len(run), ROW))], len(run)))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(run))
+
+
 def neighbours(run: np.ndarray, levels: list[Numbers], rank_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Neighbouring frequent phrases in a run of word numbers, after numbering pairs once for each level."""
     for numbers in levels:
@@ -182,7 +191,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, rank_b
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, runs, size = known_words(), [], 0
-        row = lambda: pa.RecordBatch.from_arrays([pa.array([np.concatenate(runs)])], names=["run"])
+        row = lambda: pa.RecordBatch.from_arrays([rows_of(np.concatenate(runs))], names=["run"])
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 of_lang, found = known.get(lang, {}), tokens(text.as_py())
@@ -210,8 +219,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, rank_b
             waiting, held = [], 0
             counted = lambda: pa.RecordBatch.from_arrays([pa.array(c) for c in count_pairs(*map(np.concatenate, zip(*waiting)), rank_bits)], names=["l", "r", "a"])
             for batch in batches:
-                for run in batch.column("run"):
-                    waiting.append(neighbours(run.values.to_numpy(), levels, rank_bits))
+                for start in range(0, batch.num_rows, ROWS):
+                    run = batch.column("run").slice(start, ROWS).flatten()  # each row ends in a break
+                    waiting.append(neighbours(run.to_numpy(), levels, rank_bits))
                     held += len(waiting[-1][0])
                     if held > CHUNK:
                         yield counted()

@@ -57,3 +57,12 @@ def test_tiles_and_coordinates_count_alike():
 def test_no_texts(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).isEmpty()
     assert collocations.collocations(spark.createDataFrame([(None, None)], "text string, lang string")).isEmpty()
+
+
+def test_runs_are_stored_in_short_rows_that_end_in_a_break():
+    numbers = np.arange(6000) % 97
+    numbers[np.arange(6000) % 700 == 699] = -1
+    for run in (np.append(numbers, -1), np.array([-1]), np.append(np.arange(2000), -1)):
+        rows = [row.values.to_numpy() for row in collocations.rows_of(run)]
+        assert np.array_equal(np.concatenate(rows), run) and all(row[-1] == -1 for row in rows)
+        assert all((row[collocations.ROW : -1] >= 0).all() for row in rows)
