@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.dates import parse_iso_date
 from dugout.operators.contracts import flag
 from dugout.plans.baseball import curated as C
 from dugout.plans.baseball.raw import SEASON_DATE_FIELDS
+from dugout.session import shared_dir
 from dugout.sources.tables import read_table
 
 REPAIRED_DATES = ("pre_end", "off_start", "regular_end", "first_half_end", "off_end")
@@ -146,6 +147,13 @@ MAD_TO_SIGMA = 1.4826
 MIN_PEERS = 5
 
 
+def _with_median(counted: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the median of ``value`` among the peers, where each row counts ``n`` times: the lower of two middle ones."""
+    group = Window.partitionBy("peer_group", "measure")
+    upto, total = F.sum("n").over(group.orderBy(value)), F.sum("n").over(group)
+    return counted.withColumn("_half", F.when(2 * upto >= total, F.col(value))).withColumn(name, F.min("_half").over(group)).drop("_half")
+
+
 def calendar_anomalies(seasons: DataFrame, era_years: int = 10, z: float = ANOMALY_Z) -> DataFrame:
     """League-seasons whose calendar measures sit far from similar league-seasons.
 
@@ -153,39 +161,44 @@ def calendar_anomalies(seasons: DataFrame, era_years: int = 10, z: float = ANOMA
     buckets).  Where that leaves fewer than ``MIN_PEERS`` values, the sport's
     other eras count too, and then all sports.  Each measure is scored by a
     robust z-score: distance from the group median over 1.4826 x the median
-    absolute deviation, with medians from ``percentile_approx`` (one mergeable
-    pass per group).  Groups whose deviation is zero flag any value away from
-    the median.  Returns one row per flagged (league-season, measure).
+    absolute deviation.  Groups whose deviation is zero flag any value away
+    from the median.  The measures are numbers of days, so peers are compared
+    by distinct value with its count, and only flagged values are looked up
+    among the seasons.  Returns one row per flagged (league-season, measure);
+    where a league-season repeats, its most unusual value.
     """
+    shared_dir(seasons.sparkSession)
     cells = F.array(
         *[F.struct(F.lit(name).alias("measure"), expr().cast("double").alias("value")) for name, expr in CALENDAR_MEASURES.items()]
     )
-    era = F.coalesce(F.floor(F.col("season") / era_years), F.lit(-1))
-    sport = F.coalesce(F.col("sport_id").cast("string"), F.lit("none"))
-    # The peer groups of a row, narrowest first.
-    groups = F.array(*map(lambda g: F.concat_ws("/", *g), ([sport, era], [sport], [F.lit("all")])))
-    long = (
-        seasons.select("league_id", "season", "sport_id", groups.alias("groups"), F.inline(cells))
-        .where(F.col("value").isNotNull())
-        .select("*", F.posexplode("groups").alias("width", "peer_group"))
-        .drop("groups")
-    )
-    group = ["peer_group", "measure"]
-    medians = long.groupBy(*group).agg(
-        F.percentile_approx("value", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("peers")
-    )
-    dev = long.join(medians, group).withColumn("abs_dev", F.abs(F.col("value") - F.col("median")))
-    mads = dev.groupBy(*group).agg(F.percentile_approx("abs_dev", 0.5, 10000).alias("mad"))
-    scored = dev.join(mads, group).withColumn(
+    era = F.coalesce(F.floor(F.col("season") / era_years), F.lit(-1)).alias("era")
+    sport = F.coalesce(F.col("sport_id").cast("string"), F.lit("none")).alias("sport")
+    long = seasons.select("league_id", "season", "sport_id", sport, era, F.inline(cells)).where(F.col("value").isNotNull())
+    cell = ["sport", "era", "measure", "value"]
+    # The peer groups of a value, narrowest first.
+    groups = F.array(*map(lambda g: F.concat_ws("/", *g), (["sport", "era"], ["sport"], [F.lit("all")])))
+    counted = long.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).select("*", F.posexplode(groups).alias("width", "peer_group")).checkpoint()
+
+    group = ["peer_group", "measure", "value"]
+    peers = counted.groupBy(*group).agg(F.sum("n").alias("n"))
+    peers = peers.withColumn("peers", F.sum("n").over(Window.partitionBy("peer_group", "measure")))
+    peers = _with_median(peers, "value", "median").withColumn("abs_dev", F.abs(F.col("value") - F.col("median")))
+    scored = _with_median(peers, "abs_dev", "mad").withColumn(
         "robust_z",
         F.when(F.col("mad") > 0, F.col("abs_dev") / (F.col("mad") * MAD_TO_SIGMA)).when(
             F.col("abs_dev") > 0, F.lit(float("inf"))
         ).otherwise(F.lit(0.0)),
     )
-    result = ["value", "median", "mad", "robust_z", "peers"]
-    narrowest = F.min_by(F.struct(*result), F.struct(F.col("peers") < MIN_PEERS, F.when(F.col("peers") < MIN_PEERS, -F.col("width")).otherwise(F.col("width"))))
-    judged = scored.groupBy("league_id", "season", "sport_id", "measure").agg(narrowest.alias("_r"))
-    return judged.select("league_id", "season", "sport_id", "measure", "_r.*").where(F.col("robust_z") > z)
+    few = F.col("peers") < MIN_PEERS
+    narrowest = F.min_by(F.struct("robust_z", "median", "mad", "peers"), F.struct(few, F.when(few, -F.col("width")).otherwise(F.col("width"))))
+    judged = counted.drop("n").join(scored.drop("n"), group).groupBy(*cell).agg(narrowest.alias("_r"))
+    flagged = judged.where(F.col("_r.robust_z") > z)
+    # The seasons are the large side whatever their estimated size, so they are never the one sent to every task.
+    found = long.join(flagged.hint("shuffle_hash"), cell)
+    most = F.max(F.struct("_r.robust_z", "value", "_r.median", "_r.mad", "_r.peers")).alias("_m")
+    return found.groupBy("league_id", "season", "sport_id", "measure").agg(most).select(
+        "league_id", "season", "sport_id", "measure", "_m.value", "_m.median", "_m.mad", "_m.robust_z", "_m.peers"
+    )
 
 
 def season_calendar_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,20 @@ def test_calendar_anomaly_flags_the_outlier(spark):
     assert {r["league_id"] for r in flagged} == {7}
 
 
+def test_calendar_anomalies_look_up_few_values_among_all_seasons(spark):
+    day = dt.date(2001, 4, 1)
+    rows = [(league, 2001, 1, day, day + dt.timedelta(days=150 + league % 4)) for league in range(1, 40)]
+    rows += [(40, 2001, None, day, day + dt.timedelta(days=length)) for length in (151, 60, 70)]
+    df = spark.createDataFrame(rows, "league_id bigint, season bigint, sport_id bigint, regular_start date, regular_end date")
+    for c in ("season_start", "season_end", "pre_start", "pre_end", "off_start"):
+        df = df.withColumn(c, F.lit(None).cast("date"))
+    found = seasons.calendar_anomalies(df)
+    # A league-season that repeats is reported once, with its most unusual value.
+    assert [(r.league_id, r.value, r.median, r.mad, r.peers) for r in found.where("measure = 'regular_days'").collect()] == [(40, 60.0, 151.0, 1.0, 42)]
+    # The seasons are the large side: no join sends them to every task.
+    assert "ShuffledHashJoin [sport" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _team_rows(spark, rows):
     return spark.createDataFrame(rows, "id bigint, season bigint, venue_id bigint, teamName string, league_id bigint, parentOrgId bigint")
 
