@@ -6,7 +6,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from dugout.operators.graph import connected_components, follow_to_root
-from dugout.operators.similarity import near_duplicates
+from dugout.operators.similarity import bucket_keys, near_duplicates
 from dugout.plans.baseball import models, teams
 from dugout.sources.tables import read_table
 
@@ -177,3 +177,13 @@ def test_near_duplicates_full_recall(spark, sf001):
     found = {(r["name_a"], r["name_b"]) for r in teams.team_name_near_duplicates(spark, sf001).collect()}
     assert found <= exact
     assert len(found) >= 0.95 * len(exact)
+
+
+def test_bucket_keys_depend_on_the_set_alone(spark):
+    hashed = spark.createDataFrame([("a", [5, -7, 9]), ("b", [9, 5, -7]), ("c", [11]), ("d", [5, -7, 9, 11])], "t string, hashes array<long>").coalesce(1)
+    signed = bucket_keys(hashed, 200, 1)
+    found = {r.t: r for r in signed.collect()}
+    assert found["a"].buckets == found["b"].buckets and [found[t].size for t in "abcd"] == [3, 3, 1, 4]
+    shared = lambda x, y: sum(i == j for i, j in zip(found[x].buckets, found[y].buckets, strict=True))
+    assert shared("a", "c") == 0 and 120 < shared("a", "d") < 180  # three quarters of 200
+    assert "Exchange" not in signed._jdf.queryExecution().executedPlan().toString()  # each text is signed from its own row
