@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.plans.baseball import raw
@@ -158,9 +158,32 @@ def response_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions(responses(spark, folder))
 
 
-def refresh(location: str, responses_df: DataFrame) -> bool:
+def _contents(table: DataFrame) -> Column:
+    """Aggregate that tells groups of rows apart by their values in the columns of ``table``, whatever their order.
+
+    The number of rows and the sum of their 64-bit hashes.  Nulls leave a hash
+    as it is, so where they stand is hashed too.
+    """
+    values = [F.col(f.name).cast(f.dataType) for f in table.schema]
+    row = F.xxhash64(*values, *[value.isNull() for value in values])
+    return F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)")))
+
+
+def changed_team_seasons(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``id, season, _source``: team seasons whose rows from the latest source are not those landed, and that source."""
+    key = ["id", "season"]
+    offered = rows.groupBy(*key, "_source").agg(_contents(landed).alias("new"))
+    latest = offered.groupBy(*key).agg(F.max_by(F.struct("_source", "new"), "_source").alias("w")).select(*key, "w.*")
+    present = landed.groupBy(*key).agg(_contents(landed).alias("old"))
+    return latest.join(present, key, "left").where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "_source")
+
+
+def refresh(location: str, responses_df: DataFrame, first: DataFrame | None = None) -> bool:
     """Bring the team snapshots at ``location`` up to date with newer team responses; True if anything changed.
 
+    Where no table is there yet, ``first`` is the one to start from, and it is
+    landed with the newer rows already in it.
+
     For each team and season, the rows of the accepted response fetched last
     (ties: highest id) replace all landed ones.  Other landed rows stay as
     they are.  Elements without an integer id or season are written to
@@ -169,30 +192,33 @@ def refresh(location: str, responses_df: DataFrame) -> bool:
     nothing new write nothing.
     """
     spark = responses_df.sparkSession
-    landed = read_current(spark, location)
+    new = first is not None and current_version(spark, location) is None
+    landed = first if new else read_current(spark, location)
     acc = R.accepted(responses_df.where(F.col("dataset") == "teams"))
     shared_dir(spark)
     records = R.explode_records(acc, keep=("response_id", "fetched_at"))
-    rows = records.select(F.struct("fetched_at", "response_id").alias("_source"), "record_index", *typed_columns(raw.TEAMS_FIELDS)).checkpoint()
+    # Columns compress far better in a Parquet file than in a checkpoint's rows.
+    decoded = fresh_location(spark, "decoded_teams")
+    records.select(F.struct("fetched_at", "response_id").alias("_source"), "record_index", *typed_columns(raw.TEAMS_FIELDS)).write.parquet(decoded)
+    rows = spark.read.parquet(decoded)
     keyed = F.col("id").isNotNull() & F.col("season").isNotNull()
     rejected = rows.where(~keyed)
     if not rejected.isEmpty():
         write_version(rejected.select("_source.response_id", "record_index", *landed.columns), f"{location.rstrip('/')}/rejected")
-    winners = rows.where(keyed).groupBy("id", "season").agg(F.max("_source").alias("_source")).checkpoint()
-    newer = rows.join(winners, ["id", "season", "_source"], "left_semi").select(*landed.columns)
-    replaced = landed.join(winners, ["id", "season"], "left_semi").select(*landed.columns)
-    if newer.exceptAll(replaced).isEmpty() and replaced.exceptAll(newer).isEmpty():
+    key = ["id", "season"]
+    # Whole rows move only for team seasons that differ.
+    changed = changed_team_seasons(landed, rows.where(keyed)).checkpoint()
+    if changed.isEmpty() and not new:
         return False
-    write_version(landed.join(winners, ["id", "season"], "left_anti").select(*landed.columns).unionByName(newer), location)
+    newer = rows.join(changed, [*key, "_source"], "left_semi").select(*landed.columns)
+    write_version(landed.join(changed, key, "left_anti").select(*landed.columns).unionByName(newer), location)
     return True
 
 
 def refresh_team_snapshots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The team snapshots at ``target``, landed from ``raw_teams`` at first, with newer responses applied."""
     location = target or fresh_location(spark, "team_snapshots")
-    if current_version(spark, location) is None:
-        write_version(read_table(spark, folder, "raw_teams"), location)
-    refresh(location, responses(spark, folder))
+    refresh(location, responses(spark, folder), read_table(spark, folder, "raw_teams"))
     return read_current(spark, location)
 
 

@@ -49,6 +49,14 @@ def test_only_the_team_seasons_of_newer_responses_are_replaced(spark, scratch, m
     assert not landing.refresh(scratch, newer) and files.current_version(spark, scratch) == before
 
 
+def test_only_team_seasons_that_differ_are_moved(spark):
+    schema = "id long, season long, name string, link string"
+    landed = spark.createDataFrame([(1, 2020, "a", None), (1, 2020, "b", None), (2, 2020, "a", None), (3, 2020, "a", "a"), (3, 2020, "a", "a"), (5, 2020, "a", "b")], schema)
+    rows = [(1, 2020, "b", None, 7), (1, 2020, "a", None, 7), (1, 2020, "old", None, 6), (2, 2020, None, "a", 7), (3, 2020, "a", "a", 7), (4, 2020, "a", "a", 7), (5, 2020, "a", "b", 6), (5, 2020, "b", "a", 8)]
+    changed = landing.changed_team_seasons(landed, spark.createDataFrame(rows, f"{schema}, _source long"))
+    assert sorted(map(tuple, changed.collect())) == [(2, 2020, 7), (3, 2020, 7), (4, 2020, 7), (5, 2020, 8)]
+
+
 def test_an_unfinished_version_is_not_current(spark, scratch):
     first = files.write_version(spark.range(3), scratch)
     second = files.write_version(spark.range(4), scratch)
