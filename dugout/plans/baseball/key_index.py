@@ -42,6 +42,17 @@ def _key_cells(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), F.col("season").alias("arrived"), F.inline(F.array_compact(F.array(*cells))))
 
 
+def _season_cells(rows: DataFrame, table: str) -> DataFrame:
+    """``table_name, rule, key, arrived, n`` for a table whose only rule is its primary key.
+
+    Nearly every row has a key of its own there, so keys are counted as
+    numbers: as text they would take several times the memory of a task.
+    """
+    names, _ = RULES[table]["primary_key"]
+    counted = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), _text(*names).alias("key"), F.col("season").alias("arrived"), "n")
+
+
 def _new_entities(rows: DataFrame, table: str, known: DataFrame) -> DataFrame:
     """Distinct rows not seen before, with the season that brought them."""
     names = ENTITIES[table]
@@ -62,13 +73,12 @@ def add_snapshots(location: str, raw_teams: DataFrame, raw_divisions: DataFrame)
     teams = raw_teams.select("id", "season", "active", "link", F.coalesce("league_id", F.lit(NO_LEAGUE)).alias("league_id")).where(newer)
     divisions = raw_divisions.select("id", parse_decimal_int("season").alias("season"), "active", "link", "league_id").where(F.col("season").isNotNull() & newer)
     entities = {"teams": _new_entities(teams, "teams", known), "divisions": _new_entities(divisions, "divisions", known)}
-    cells = _key_cells(teams, "team_seasons").unionByName(_key_cells(divisions, "division_seasons"))
-    for table, rows in entities.items():
-        cells = cells.unionByName(_key_cells(rows, table))
+    cells = _key_cells(entities["teams"], "teams").unionByName(_key_cells(entities["divisions"], "divisions"))
 
     key = ["table_name", "rule", "key"]
     counts = known.where("kind = 'key'").select(*key, F.lit(None).cast("long").alias("arrived"), "n")
     counts = counts.unionByName(cells.groupBy(*key, "arrived").agg(F.count(F.lit(1)).alias("n")))
+    counts = counts.unionByName(_season_cells(teams, "team_seasons")).unionByName(_season_cells(divisions, "division_seasons"))
     # Earlier seasons come first, with all that was known before them at the head.
     before = F.coalesce(F.sum("n").over(Window.partitionBy(*key).orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     risen = F.when(before > 1, F.col("n")).when(before == 1, F.col("n") + 1).when(F.col("n") > 1, F.col("n")).otherwise(0)

@@ -5,7 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from dugout.plans.baseball.key_index import add_snapshots, snapshot_failures
+from dugout.plans.baseball.key_index import _season_cells, add_snapshots, snapshot_failures
 from dugout.plans.baseball.seasons import overlaps
 from dugout.plans.baseball.teams import turnover
 from dugout.sources.landing import current_version, read_current
@@ -78,3 +78,11 @@ def test_keys_by_snapshot_match_full_checks(spark, scratch):
     before = current_version(spark, scratch)
     add_snapshots(scratch, frame(teams, "long"), frame(divisions, "string"))
     assert current_version(spark, scratch) == before
+
+
+def test_keys_of_team_seasons_are_counted_as_numbers(spark):
+    rows = spark.createDataFrame([(1, 2000, -1), (1, 2000, -1), (1, 2001, 5)], "id long, season long, league_id long")
+    cells = _season_cells(rows, "team_seasons")
+    assert {(tuple(r.key), r.arrived, r.n) for r in cells.collect()} == {(("1", "2000", "-1"), 2000, 2), (("1", "2001", "5"), 2001, 1)}
+    grouped = [line for line in cells._jdf.queryExecution().executedPlan().toString().splitlines() if "HashAggregate(keys=" in line]
+    assert grouped and all("HashAggregate(keys=[id#" in line for line in grouped)
