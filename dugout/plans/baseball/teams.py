@@ -374,8 +374,8 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     venue, a nickname in the same league, or a parent organisation (last row
     of the old id against first row of the new one).  Where several ids end
     and start with the same attributes, they are matched by rank, those with
-    most seasons first, so each finds a partner and no two sets of ids are
-    crossed.  Each old id keeps its best-supported successor and each new id
+    most seasons first, so no two sets of ids are crossed; beyond the first, a
+    pair needs a second kind of evidence.  Each old id keeps its best-supported successor and each new id
     its best-supported predecessor, and only mutual choices become links.
     Returns ``from_team_id, to_team_id, season, evidence, franchise_id`` where
     the franchise id is the smallest team id of the linked chain.
@@ -394,8 +394,10 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     scored = (
         ends.join(starts, ["evidence", "key", "season", "rank"])
         .groupBy("from_team_id", "to_team_id", "season")
-        .agg(F.array_sort(F.collect_set("evidence")).alias("evidence"))
+        .agg(F.array_sort(F.collect_set("evidence")).alias("evidence"), F.min("rank").alias("rank"))
         .withColumn("score", F.size("evidence"))
+        .where((F.col("rank") == 1) | (F.col("score") > 1))
+        .drop("rank")
         .checkpoint()
     )
     best_next = scored.groupBy("from_team_id").agg(F.min_by("to_team_id", F.struct(-F.col("score"), "to_team_id")).alias("to_team_id"))
