@@ -1,19 +1,21 @@
 """Score texts with a language model: context-tree weighting over bytes.
 
-The model codes a text word by word and a word byte by byte, each byte as
-eight binary choices.  For every choice, the contexts before it in the word
-form a tree: one, two and three bytes, then all of the word so far.  Each node
-holds a Krichevsky-Trofimov estimate, and a node's probability is the even mix
-of its own estimate and the product of its children's.  That weights all depths
-by how well they fit the corpus, with nothing to tune.  Up to three, context
-bytes count by class (letters, digits, other kinds); whole beginnings have their
-own nodes if they are among the most frequent, and otherwise share one for each
-three bytes.  So the model has at most 2**16 contexts whatever the corpus.
-
-Learning needs each distinct word once, with its count.  Scoring looks words
-up instead of going through their bytes again: the frequent ones, whose number
-is bounded by the share of the corpus that each must have, in every task, and
-all others through a join.
+The model codes a text word by word and a word byte by byte.  Two kinds of
+contexts predict a byte.  The classes (letters, digits, other kinds) of up to
+three bytes before it in the word form a tree, in which a byte counts as eight
+binary choices.  Each node holds a Krichevsky-Trofimov estimate, and a node's
+probability is the even mix of its own estimate and the product of its
+children's.  That weights all depths by how well they fit the corpus, with
+nothing to tune.  Then every beginning of a learnt word, rare or frequent, has
+a node of its own: it counts which bytes followed, and one more occurrence is
+shared out as the tree expects.  So the model grows with the corpus.
+
+Learning needs each distinct word once, with its count.  Words are dealt out by
+ranges of their order, so that nearly all words with a common beginning meet in
+one task; the few beginnings that reach over the end of a range are added up
+apart.  Scoring looks words up instead of going through their bytes again: the
+frequent ones, whose number is bounded by the share of the corpus that each
+must have, in every task, and all others through a join.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ from dugout.sources.tables import read_table
 
 DEPTH, CLASSES = 3, 32
 CONTEXTS = CLASSES**DEPTH
-#: How many beginnings of words have a node of their own.
-BEGINNINGS = 2**15
+#: Bytes of distinct words in one range, about.
+RANGE = 2**20
 #: A word counts as frequent when it makes up at least this share of the learnt tokens, so there are at most 2**18.
 FREQUENT = 2.0**-18
 #: Distinct words that a task gathers before it hands on their counts.
@@ -59,39 +61,51 @@ CLASS = _classes()
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _choices_in(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the words and the blank after each: its context, a hash of the word so far, and the byte; then where each word starts."""
+def choices_in(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte of the words and the blank after each: its cell in the tree's table (context, then byte) and a hash of the word so far; then where each word starts."""
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     data = np.frombuffer(b"".join(b"   " + word + b" " for word in words), np.uint8)
-    classes, coded_ = CLASS[data], np.ones(len(data), bool)
+    classes, coded = CLASS[data], np.ones(len(data), bool)
     padded = np.cumsum(sizes + DEPTH) - sizes - DEPTH
     for k in range(DEPTH):
-        coded_[padded + k] = False
-    at = np.flatnonzero(coded_)
+        coded[padded + k] = False
+    at = np.flatnonzero(coded)
     context = sum(classes[at - k - 1] * CLASSES**k for k in range(DEPTH))
     starts = np.cumsum(sizes) - sizes
     powers = np.cumprod(np.full(sizes.max(initial=0), _BASE))
     terms = (data[at] + np.uint64(1)) * powers[np.arange(len(at)) - np.repeat(starts, sizes)]
     before = np.cumsum(terms) - terms
-    return context, before - np.repeat(before[starts], sizes), data[at], starts
+    return context * 256 + data[at], before - np.repeat(before[starts], sizes), starts
 
 
-def frequent_beginnings(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the most frequent beginnings of the words, and the context that each ends in."""
-    context, begun, _, starts = _choices_in(words)
-    found, first, which = np.unique(begun, return_index=True, return_inverse=True)
-    total = np.bincount(which, np.repeat(counts, np.diff(np.append(starts, len(begun)))), len(found))
-    most = np.sort(np.argsort(-total, kind="stable")[:BEGINNINGS])
-    return found[most], context[first[most]]
+def _totals(begun: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of all beginnings, how often words with each occur, and the place of each byte's beginning among them."""
+    found, which = np.unique(begun, return_inverse=True)
+    return found, np.bincount(which, np.repeat(counts, np.diff(np.append(starts, len(begun)))), len(found)), which
 
 
-def coded(words: list[bytes], beginnings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The model's cells (context or beginning, then byte) that code each word and the blank after it, and where each word starts."""
-    row, begun, data, starts = _choices_in(words)
-    if len(beginnings):
-        place = np.minimum(np.searchsorted(beginnings, begun), len(beginnings) - 1)
-        row = np.where(beginnings[place] == begun, CONTEXTS + place, row)
-    return row * 256 + data, starts
+def beginnings_at_ends(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings that a range of words can share with other ranges, those of its first and last word, and how often each occurs in it."""
+    _, begun, starts = choices_in(words)
+    found, total, _ = _totals(begun, starts, counts)
+    at = np.searchsorted(found, np.unique(choices_in([min(words), max(words)])[1]))
+    return found[at], total[at]
+
+
+def word_logs(words: list[bytes], counts: np.ndarray, table: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log10 probability of each of a range's distinct words, which occurred ``counts`` times where the model learnt.
+
+    ``shared`` has the beginnings that occur in several ranges, and how often
+    they occur in all.
+    """
+    cells, begun, starts = choices_in(words)
+    found, total, which = _totals(begun, starts, counts)
+    _, here, there = np.intersect1d(found, shared[0], assume_unique=True, return_indices=True)
+    total[here] = shared[1][there]
+    before = total[which]
+    after = np.append(before[1:], 0)
+    after[np.append(starts[1:], len(cells)) - 1] = counts
+    return np.add.reduceat(np.log10((after + 10.0 ** table[cells].astype(float)) / (before + 1)), starts)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -133,26 +147,24 @@ def _summed(values: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
     return out
 
 
-def weighted_model(cells: np.ndarray, counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte in each context, from how often cells occurred.
+def weighted_model(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte in each context of the tree, from how often cells occurred.
 
-    ``parents`` has the context that each beginning with its own node ends in.
-    Goes through the trees one latest byte class at a time, so memory stays
-    at a few times the table's 64 MB.
+    Goes through the tree one latest byte class at a time, so memory stays
+    at a few times the table's 32 MB.
     """
-    table = np.zeros(((CONTEXTS + len(parents)) * 256), np.float32)
+    table = np.zeros(CONTEXTS * 256, np.float32)
     table[cells] = counts
     table = table.reshape(-1, 256)
-    contexts = np.concatenate([np.arange(CONTEXTS), parents])  # the latest byte's class is the last digit
     root, root_next = _estimate(table.sum(0, dtype=float))
 
     def branch(latest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log probability below one latest byte class, its rows of the table, and each row's mixed chance of a 1."""
-        rows = np.flatnonzero(contexts % CLASSES == latest)
-        place = node = contexts[rows] // CLASSES
+        rows = np.arange(latest, CONTEXTS, CLASSES)  # the latest byte's class is the last digit
+        place = node = rows // CLASSES
         part = table[rows].astype(float)
         seen, chance = _estimate(part)
-        for nodes in (CLASSES**2, CLASSES, 1):
+        for nodes in (CLASSES, 1):
             part, seen = _summed(part, node % nodes, nodes), _summed(seen, node % nodes, nodes)
             own, own_chance = _estimate(part)
             seen, weight = _mixed(own, seen)
@@ -209,28 +221,57 @@ def _words(docs: DataFrame, learnt: str) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _learn(words: DataFrame, beginnings: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """The model's table.  What reaches the driver is bounded by its 2**24 cells."""
+def _learn(words: DataFrame) -> np.ndarray:
+    """The tree's table.  What reaches the driver is bounded by its 2**23 cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells, starts = coded(batch.column(0).to_pylist(), beginnings)
+                cells, _, starts = choices_in(batch.column(0).to_pylist())
                 sizes = np.diff(np.append(starts, len(cells)))
                 found, at = np.unique(cells, return_inverse=True)
                 n = np.bincount(at, np.repeat(batch.column(1).to_numpy(), sizes)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(n)], names=["cell", "n"])
 
     counts = words.where("n > 0").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return weighted_model(counts["cell"].to_numpy(), counts["n"].to_numpy(), parents)
+    return weighted_model(counts["cell"].to_numpy(), counts["n"].to_numpy())
+
 
+def _range(batches: Iterator[pa.RecordBatch]) -> tuple[list[bytes], np.ndarray]:
+    """All words of a task's range, and their counts."""
+    words, counts = [], [np.zeros(0, np.int64)]
+    for batch in batches:
+        words += batch.column(0).to_pylist()
+        counts.append(batch.column(1).to_numpy())
+    return words, np.concatenate(counts)
+
+
+def _score_words(words: DataFrame, size: int, least: float) -> DataFrame:
+    """``id, n, log, word``: each word's log10 probability; ``word`` is null for those that occur less than ``least`` times.
+
+    ``size`` is the number of bytes in all words.
+    """
+    # Both passes must see the same ranges.
+    ranges = words.repartitionByRange(1 + size // RANGE, "word").checkpoint()
 
-def _word_logs(words: list[bytes], beginnings: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Log10 probability of each word."""
-    if not words:
-        return np.zeros(0)
-    cells, starts = coded(words, beginnings)
-    return np.add.reduceat(table[cells].astype(float), starts)
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, counts = _range(batches)
+        if found:
+            begun, n = beginnings_at_ends(found, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(begun.view(np.int64)), pa.array(n.astype(np.int64))], names=["begun", "n"])
+
+    several = ranges.mapInArrow(ends, "begun long, n long").groupBy("begun").agg(F.sum("n").alias("n"), F.count("*").alias("ranges")).where("ranges > 1").toArrow()
+    shared = several["begun"].to_numpy().view(np.uint64), several["n"].to_numpy()
+    model = words.sparkSession.sparkContext.broadcast((_learn(words), shared))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, counts = _range(batches)
+        if found:
+            names = [word if n >= least else None for word, n in zip(found, counts.tolist(), strict=True)]
+            columns = [pa.array(map(_word_id, found), pa.int64()), pa.array(counts), pa.array(word_logs(found, counts, *model.value)), pa.array(names, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "log", "word"])
+
+    return _kept(ranges.mapInArrow(code, "id long, n long, log double, word binary"))
 
 
 def score_texts(docs: DataFrame, learnt: str = "true") -> DataFrame:
@@ -245,23 +286,14 @@ def score_texts(docs: DataFrame, learnt: str = "true") -> DataFrame:
     """
     spark = docs.sparkSession
     words = _kept(_words(docs, learnt))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    total, distinct, size = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum(F.octet_length("word") + 1), F.lit(0))).first()
     bottom, least = total + SMOOTHING * (distinct + 1), max(total * FREQUENT, 1)
 
-    common = words.where(F.col("n") >= least).toArrow()
-    names, counts = common["word"].to_pylist(), common["n"].to_numpy()
-    beginnings, parents = frequent_beginnings(names, counts)
-    table = _learn(words, beginnings, parents)
-    frequent = spark.sparkContext.broadcast((names, np.log10((counts + SMOOTHING) / bottom), _word_logs(names, beginnings, table)))
-    model = spark.sparkContext.broadcast((beginnings, table))
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = batch.column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(map(_word_id, rare), pa.int64()), batch.column(1), pa.array(_word_logs(rare, *model.value))], names=["id", "n", "log"])
-
+    scored = _score_words(words, size, least)
+    common = scored.where("word is not null").toArrow()
+    frequent = spark.sparkContext.broadcast((common["word"].to_pylist(), np.log10((common["n"].to_numpy() + SMOOTHING) / bottom), common["log"].to_numpy()))
     # Rare words go by their ids from here on.
-    scored = _kept(words.where(F.col("n") < least).mapInArrow(code, "id long, n long, log double"))
+    scored = scored.where("word is null")
     base = F.log10((F.col("n") + SMOOTHING) / bottom)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 

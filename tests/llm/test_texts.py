@@ -133,24 +133,52 @@ def _weighted_plainly(choices: Counter, path: tuple, byte: int) -> float:
 
 def test_byte_model_equals_plain_recursion_and_prefers_what_it_has_seen():
     words, counts = [b"the", b"then", b"bathe", b""], np.array([5, 2, 1, 3])
-    beginnings, parents = byte_model.frequent_beginnings(words, counts)
-    cells, starts = byte_model.coded(words, beginnings)
-    table = byte_model.weighted_model(*_counted(cells, np.repeat(counts, np.diff(np.append(starts, len(cells))))), parents)
+    cells, _, starts = byte_model.choices_in(words)
+    table = byte_model.weighted_model(*_counted(cells, np.repeat(counts, np.diff(np.append(starts, len(cells))))))
     assert np.allclose((10.0 ** table.reshape(-1, 256)[::97]).sum(1), 1, atol=1e-3)
 
     def steps(word: bytes) -> list:
         classes = byte_model.CLASS[np.frombuffer(b"   " + word, np.uint8)].tolist()
-        known = lambda i: word[:i] if any(w.startswith(word[:i]) for w in words) else None
-        return [((*classes[i : i + 3][::-1], known(i)), (word + b" ")[i]) for i in range(len(word) + 1)]
+        return [(tuple(classes[i : i + 3][::-1]), (word + b" ")[i]) for i in range(len(word) + 1)]
 
     choices = Counter()
     for word, n in zip(words, counts.tolist(), strict=True):
         for step in steps(word):
             choices[step] += n
-    score = lambda word: table[byte_model.coded([word], beginnings)[0]].sum()
+    begun = lambda start: sum(n for word, n in zip(words, counts.tolist(), strict=True) if (word + b" ").startswith(start))
+    plainly = lambda word: sum(math.log10((begun((word + b" ")[: i + 1]) + _weighted_plainly(choices, *step)) / (begun(word[:i]) + 1)) for i, step in enumerate(steps(word)))
+    asked = [*words, b"bath", b"xthe", b"teh", b"xyzq"]
+    score = dict(zip(asked, byte_model.word_logs(asked, np.append(counts, [0] * 4), table, (np.zeros(0, np.uint64), np.zeros(0, np.int64))), strict=True))
     for word in (b"the", b"then", b"bath", b"xthe", b""):
-        assert math.isclose(score(word), sum(math.log10(_weighted_plainly(choices, *step)) for step in steps(word)), rel_tol=1e-4)
-    assert score(b"the") > score(b"teh") and score(b"then") > score(b"xyzq")
+        assert math.isclose(score[word], plainly(word), rel_tol=1e-4)
+    assert score[b"the"] > score[b"teh"] and score[b"then"] > score[b"xyzq"]
+
+
+def test_every_beginning_of_a_word_counts_however_many_there_are(spark, monkeypatch):
+    # Words made up for this test: 20,000 with over 60,000 beginnings, some not ASCII.
+    random_ = np.random.default_rng(5)
+    words = sorted({"".join(word) for word in random_.choice(list("abcdefghijklmnopqrstuvwxyzéß"), (20_000, 7))})
+    docs = spark.createDataFrame([(i, " ".join(words[i::500])) for i in range(500)] + [(500, words[7][:-1] + " zzzz")], "doc_id long, text string")
+    monkeypatch.setattr(byte_model, "RANGE", 20_000)
+    found = {r.doc_id: r.score for r in byte_model.score_texts(docs, "doc_id < 500").collect()}
+
+    coded = [word.encode() for word in words] + [b""]
+    counts = np.array([1] * len(words) + [500])
+    cells, _, starts = byte_model.choices_in(coded)
+    table = byte_model.weighted_model(*_counted(cells, np.repeat(counts, np.diff(np.append(starts, len(cells))))))
+    begun = Counter()
+    for word, n in zip(coded, counts.tolist(), strict=True):
+        for i in range(len(word) + 2):
+            begun[(word + b" ")[:i]] += n
+    assert len(begun) > 60_000
+
+    def plainly(word: bytes) -> float:
+        chances = 10.0 ** table[byte_model.choices_in([word])[0]].astype(float)
+        return sum(math.log10((begun[(word + b" ")[: i + 1]] + chance) / (begun[word[:i]] + 1)) for i, chance in enumerate(chances))
+
+    for doc in (0, 7, 499):
+        assert math.isclose(found[doc], sum(plainly(word.encode()) for word in [*words[doc::500], ""]), rel_tol=1e-6)
+    assert math.isclose(found[500], sum(map(plainly, (words[7][:-1].encode(), b"zzzz", b""))), rel_tol=1e-6)
 
 
 def _counted(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
