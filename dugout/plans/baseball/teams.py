@@ -359,11 +359,11 @@ LINEAGE_EVIDENCE = (
 
 
 def _lineage_blocks(rows: DataFrame, season: Column, order: list[Column]) -> DataFrame:
-    """Ids by what ties them to others: ``evidence, key, season``, and their rank among the ids there."""
+    """Ids by what ties them to others: ``evidence, key, season``, their rank among the ids there, and whether ``order`` sets them apart from the one before."""
     ties = [F.struct(F.lit(name).alias("evidence"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key")) for name, columns in LINEAGE_EVIDENCE]
     tied = rows.select("*", season.alias("block_season"), F.inline(F.array(*ties))).where(~F.exists("key", F.isnull))
-    rank = F.row_number().over(Window.partitionBy("evidence", "key", "block_season").orderBy(*order))
-    return tied.select("id", F.col("block_season").alias("season"), "evidence", "key", rank.alias("rank"))
+    ranked, place = Window.partitionBy("evidence", "key", "block_season").orderBy(*order, "id"), F.struct(*order)
+    return tied.select("id", F.col("block_season").alias("season"), "evidence", "key", F.row_number().over(ranked).alias("rank"), (~F.lag(place).over(ranked).eqNullSafe(place)).alias("apart"))
 
 
 def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
@@ -374,8 +374,8 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     venue, a nickname in the same league, or a parent organisation (last row
     of the old id against first row of the new one).  Where several ids end
     and start with the same attributes, they are matched by rank, those with
-    most seasons first, so no two sets of ids are crossed; beyond the first, a
-    pair needs a second kind of evidence.  Each old id keeps its best-supported successor and each new id
+    most seasons first, so no two sets of ids are crossed; an id with as many
+    seasons as the one before needs a second kind of evidence.  Each old id keeps its best-supported successor and each new id
     its best-supported predecessor, and only mutual choices become links.
     Returns ``from_team_id, to_team_id, season, evidence, franchise_id`` where
     the franchise id is the smallest team id of the linked chain.
@@ -387,17 +387,17 @@ def franchise_links(raw_teams: DataFrame, max_gap: int = 3) -> DataFrame:
     spans = per_season.groupBy("id").agg(
         F.min("season").alias("first"), F.max("season").alias("last"), F.count(F.lit(1)).alias("seasons"), F.min_by("row", "season").alias("start"), F.max_by("row", "season").alias("end")
     ).checkpoint()
-    longest = [F.desc("seasons"), F.col("id")]
+    longest = [-F.col("seasons")]
     ends = spans.select("id", "last", "seasons", "end.*", F.explode(F.sequence(F.lit(1), F.lit(max_gap))).alias("gap"))
-    ends = _lineage_blocks(ends, F.col("last") + F.col("gap"), [F.col("gap"), *longest]).withColumnRenamed("id", "from_team_id")
+    ends = _lineage_blocks(ends, F.col("last") + F.col("gap"), [F.col("gap"), *longest]).withColumnsRenamed({"id": "from_team_id", "apart": "from_apart"})
     starts = _lineage_blocks(spans.select("id", "first", "seasons", "start.*"), F.col("first"), longest).withColumnRenamed("id", "to_team_id")
     scored = (
         ends.join(starts, ["evidence", "key", "season", "rank"])
         .groupBy("from_team_id", "to_team_id", "season")
-        .agg(F.array_sort(F.collect_set("evidence")).alias("evidence"), F.min("rank").alias("rank"))
+        .agg(F.array_sort(F.collect_set("evidence")).alias("evidence"), F.bool_or(F.col("from_apart") & F.col("apart")).alias("apart"))
         .withColumn("score", F.size("evidence"))
-        .where((F.col("rank") == 1) | (F.col("score") > 1))
-        .drop("rank")
+        .where(F.col("apart") | (F.col("score") > 1))
+        .drop("apart")
         .checkpoint()
     )
     best_next = scored.groupBy("from_team_id").agg(F.min_by("to_team_id", F.struct(-F.col("score"), "to_team_id")).alias("to_team_id"))
